@@ -42,7 +42,7 @@ def publish(
     outcome = E.outcomes(requests).persist(_KEEP)
     accepted = outcome.where(F.col("error_code").isNull())
     append(E.to_messages(accepted, topic, source).drop("request_id"), topic_path)
-    append(E.publish_rejects(E.explain_shape_failures(outcome)), rejects_path)
+    append(E.publish_rejects(outcome), rejects_path)
     append(E.publish_results(outcome, topic), receipts_path)
     outcome.unpersist()
     return spark.read.parquet(receipts_path)
@@ -74,7 +74,7 @@ def publish_and_ingest(
     accepted = outcome.where(F.col("error_code").isNull())
     published = E.to_messages(accepted, topic, source)
     append(published.drop("request_id"), topic_path)
-    append(E.publish_rejects(E.explain_shape_failures(outcome)), rejects_path)
+    append(E.publish_rejects(outcome), rejects_path)
     ids = published.select("request_id", "message_id")
     outcome.unpersist()
     stored = ingest(spark, spark.read.parquet(topic_path), collection_path, rejects_path)

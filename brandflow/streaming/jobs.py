@@ -207,7 +207,7 @@ def publish_stream(
         outcome = E.outcomes(batch).persist(_KEEP)
         accepted = outcome.where(F.col("error_code").isNull())
         write_batch(E.to_messages(accepted, topic, source).drop("request_id"), topic_path, batch_id)
-        write_batch(E.publish_rejects(E.explain_shape_failures(outcome)), rejects_path, batch_id)
+        write_batch(E.publish_rejects(outcome), rejects_path, batch_id)
         write_batch(E.publish_results(outcome, topic), receipts_path, batch_id)
         outcome.unpersist()
 

@@ -1,0 +1,204 @@
+"""Brute-force Python versions of the gates and reports, for comparison.
+
+They read the Parquet tables with pyarrow and use Python's own JSON parser,
+which is strict RFC 8259 once NaN and Infinity are refused.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import re
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+
+ISO = re.compile(
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+)
+
+
+def _refuse_constant(name):
+    raise ValueError(name)
+
+
+def kind(text):
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r")
+    if t == "":
+        return "empty"
+    try:
+        v = json.loads(t, parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return "invalid"
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if v is None:
+        return "null"
+    return "scalar"
+
+
+def load(folder, table):
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def distinct_messages(folder):
+    out = {}
+    for r in load(folder, "topic_messages"):
+        out.setdefault(r["message_id"], r)
+    return out
+
+
+def decoded(r):
+    return bytes(r["data"]).decode("utf-8", "replace")
+
+
+def objects(folder):
+    """message_id -> (row, parsed object) for object bodies."""
+    out = {}
+    for mid, r in distinct_messages(folder).items():
+        text = decoded(r)
+        if kind(text) == "object":
+            out[mid] = (r, json.loads(text.strip(" \t\n\r")))
+    return out
+
+
+def get(doc, *path):
+    for p in path:
+        if not isinstance(doc, dict) or p not in doc:
+            return None
+        doc = doc[p]
+    return doc
+
+
+def string(doc, *path):
+    v = get(doc, *path)
+    return v if isinstance(v, str) else None
+
+
+def event_time(doc):
+    """Event time in epoch microseconds, or None."""
+    from datetime import datetime
+
+    s = string(doc, "eventMetadata", "eventTimestamp")
+    if s is None or not ISO.match(s):
+        return None
+    m = re.match(r"^(.*T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})$", s)
+    base, frac, zone = m.group(1), m.group(2) or "", m.group(3)
+    zone = "+00:00" if zone == "Z" else zone
+    try:
+        dt = datetime.fromisoformat(base + zone)
+    except ValueError:
+        return None
+    micros = int((frac[1:] + "000000")[:6]) if frac else 0
+    return int(dt.timestamp()) * 1_000_000 + micros
+
+
+def micros(ts):
+    import calendar
+
+    return calendar.timegm(ts.utctimetuple()) * 1_000_000 + ts.microsecond
+
+
+def brand_event_counts(folder):
+    out = defaultdict(lambda: [0, None, None])
+    for mid, (r, doc) in objects(folder).items():
+        b = string(doc, "tailoredBrand", "tailoredBrandId")
+        if b is None:
+            continue
+        key = (b, string(doc, "eventMetadata", "eventType"))
+        c = out[key]
+        c[0] += 1
+        t = r["publish_time"]
+        c[1] = t if c[1] is None or t < c[1] else c[1]
+        c[2] = t if c[2] is None or t > c[2] else c[2]
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def sessions(folder, gap_us=1800 * 1_000_000):
+    per = defaultdict(list)
+    for mid, (r, doc) in objects(folder).items():
+        b = string(doc, "tailoredBrand", "tailoredBrandId")
+        t = event_time(doc)
+        if b is not None and t is not None:
+            per[b].append(t)
+    out = {}
+    for b, ts in per.items():
+        ts.sort()
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - last > gap_us:
+                out[(b, start)] = (last + gap_us, n)
+                start, n = t, 0
+            last = t
+            n += 1
+        out[(b, start)] = (last + gap_us, n)
+    return out
+
+
+def status_transitions(folder):
+    per = defaultdict(list)
+    for mid, (r, doc) in objects(folder).items():
+        b = string(doc, "tailoredBrand", "tailoredBrandId")
+        t = event_time(doc)
+        if b is not None and t is not None:
+            per[b].append((t, micros(r["publish_time"]), mid, string(doc, "tailoredBrand", "status")))
+    out = {}
+    for b, evs in per.items():
+        evs.sort(key=lambda e: (e[0], e[1], e[2]))
+        for prev, cur in zip(evs, evs[1:]):
+            if prev[3] != cur[3]:
+                out[cur[2]] = (b, cur[0], prev[3], cur[3])
+    return out
+
+
+def out_of_order(folder):
+    per = defaultdict(list)
+    for mid, (r, doc) in objects(folder).items():
+        b = string(doc, "tailoredBrand", "tailoredBrandId")
+        t = event_time(doc)
+        if b is not None and t is not None:
+            per[b].append((micros(r["publish_time"]), mid, t))
+    out = {}
+    for b, evs in per.items():
+        evs.sort()
+        newest = None
+        for p, mid, t in evs:
+            if newest is not None and t < newest:
+                out[mid] = (b, t, newest)
+            newest = t if newest is None else max(newest, t)
+    return out
+
+
+def stored_documents(folder):
+    """message_id -> _id for what the ingest stores (generated ids as None)."""
+    objs = objects(folder)
+    supplied = {}
+    for mid, (r, doc) in objs.items():
+        sid = doc.get("_id")
+        if isinstance(sid, str):
+            supplied.setdefault(sid, []).append((micros(r["publish_time"]), mid))
+    winners = {sid: min(v)[1] for sid, v in supplied.items()}
+    out = {}
+    for mid, (r, doc) in objs.items():
+        sid = doc.get("_id")
+        if isinstance(sid, str):
+            if winners[sid] == mid:
+                out[mid] = sid
+        else:
+            out[mid] = None
+    return out
+
+
+def consume_acks(folder):
+    return [
+        (r["message_id"], r["attempt"], kind(decoded(r)) in ("empty", "null", "object"))
+        for r in load(folder, "topic_messages")
+    ]
+
+
+def finite(x):
+    return x is not None and not (isinstance(x, float) and math.isnan(x))
