@@ -214,3 +214,14 @@ def replay_change_feed(changes: DataFrame) -> DataFrame:
         F.col("w.op").alias("last_op"),
         F.col("w.change_us").alias("last_change_us"),
     )
+
+
+# Reference SQL (DuckDB) for resent_changes: bodies compared as bytes.
+RESENT_CHANGES_SQL = """
+SELECT first(message_id ORDER BY publish_time, message_id) AS first_message_id,
+       min(ordering_key) AS ordering_key,
+       count(*) AS copies,
+       (epoch_us(max(publish_time)) - epoch_us(min(publish_time))) / 1e6 AS delay_seconds
+FROM change_feed WHERE octet_length(data) > 0
+GROUP BY data HAVING count(*) >= 2
+"""

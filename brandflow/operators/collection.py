@@ -343,3 +343,13 @@ def document_field_profile(documents: DataFrame, snapshot: Optional[int] = None)
         .agg(F.count(F.lit(1)).alias("documents"))
         .withColumn("present_share", F.col("documents") / total)
     )
+
+
+# Reference SQL (DuckDB) for documents_per_brand.
+DOCUMENTS_PER_BRAND_SQL = """
+SELECT snapshot,
+       CASE WHEN json_type(document, '$.tailoredBrand.tailoredBrandId') = 'VARCHAR'
+            THEN json_extract_string(document, '$.tailoredBrand.tailoredBrandId') END AS brand_id,
+       count(*) AS documents, max(inserted_at) AS newest_insert, sum(strlen(document)) AS bytes
+FROM brand_documents GROUP BY 1, 2
+"""

@@ -177,3 +177,23 @@ def observe_ingest_counts(messages: DataFrame) -> DataFrame:
 
 
 ALL_KINDS = (EMPTY, NULL_LITERAL, OBJECT, ARRAY, SCALAR, INVALID)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports
+# above that need no JSON parsing.
+DELIVERY_ATTEMPT_HISTOGRAM_SQL = """
+SELECT max_attempt, count(*) AS messages, sum(n) AS deliveries
+FROM (SELECT message_id, max(attempt) AS max_attempt, count(*) AS n
+      FROM topic_messages GROUP BY message_id)
+GROUP BY max_attempt
+"""
+
+PUBLISH_RECEIPTS_SQL = """
+SELECT DISTINCT 'SUCCESS' AS status, message_id AS messageId FROM topic_messages
+"""
+
+DEDUPE_DELIVERIES_SQL = """
+SELECT message_id, any_value(data) AS data, min(publish_time) AS publish_time,
+       count(*) AS deliveries, max(attempt) AS max_attempt
+FROM topic_messages GROUP BY message_id
+"""
