@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.functions.json import (
+    elements,
     is_array,
     is_object,
     json_type,
@@ -296,35 +297,47 @@ def snapshot_summary(documents: DataFrame) -> DataFrame:
     )
 
 
+def _children(path: Column, v: Column) -> Column:
+    """Child (path, value) pairs of a JSON object or array, as one array."""
+    from_object = F.transform(
+        F.map_entries(members(v)),
+        lambda e: F.struct(
+            F.when(path == "", e["key"]).otherwise(F.concat(path, F.lit("."), e["key"])).alias("path"),
+            e["value"].alias("v"),
+        ),
+    )
+    from_array = F.transform(
+        elements(v), lambda e: F.struct(F.concat(path, F.lit("[]")).alias("path"), e.alias("v"))
+    )
+    return F.when(is_object(v), from_object).when(is_array(v), from_array)
+
+
 def field_paths(documents: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Every (document, path, JSON type) of the given documents, each once.
+    """Every distinct (document, path, JSON type) of the given documents.
 
-    The walk goes one nesting level per step: objects are exploded as maps,
-    lists as arrays.  It stops at the first level with no containers left
-    (one small emptiness check per level) or at ``max_depth``.
+    The walk goes down one nesting level per step, exploding objects and
+    arrays in one pass, and stops at the first level with no containers left
+    (one small emptiness check per level) or at ``max_depth``.  Each level is
+    persisted, so a step reads only the level before it.
     """
     level = documents.select(
-        "_id",
-        F.lit("").alias("path"),
-        F.try_parse_json("document").alias("v"),
+        "_id", F.lit("").alias("path"), F.try_parse_json("document").alias("v")
     ).where(is_object(F.col("v")))
     found = []
     for _ in range(max_depth):
-        objs = level.where(is_object(F.col("v"))).select(
-            "_id", "path", F.explode(members(F.col("v"))).alias("k", "child")
-        ).select(
-            "_id",
-            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
-            "child",
-        )
-        arrs = level.where(is_array(F.col("v"))).select(
-            "_id", F.concat("path", F.lit("[]")).alias("path"), F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("child")
-        )
-        children = objs.unionByName(arrs).persist()
-        found.append(children.select("_id", "path", json_type(F.col("child")).alias("json_type")))
-        level = children.where(is_object(F.col("child")) | is_array(F.col("child"))).select(
-            "_id", "path", F.col("child").alias("v")
+        kids = (
+            level.select("_id", F.explode(_children(F.col("path"), F.col("v"))).alias("c"))
+            .select("_id", "c.path", "c.v")
+            .withColumn(
+                "json_type",
+                F.when(is_object(F.col("v")), F.lit("object"))
+                .when(is_array(F.col("v")), F.lit("array"))
+                .otherwise(json_type(F.col("v"))),
+            )
+            .persist()
         )
+        found.append(kids.select("_id", "path", "json_type"))
+        level = kids.where(F.col("json_type").isin("object", "array")).select("_id", "path", "v")
         if level.isEmpty():
             break
     out = found[0]

@@ -18,6 +18,7 @@ VERSION = "version"
 def latest_version(spark: SparkSession, path: str) -> int:
     """Highest committed version number under ``path``; 0 when there is none."""
     try:
+        spark.catalog.refreshByPath(path)
         row = spark.read.parquet(path).agg(F.max(VERSION)).first()
     except AnalysisException:
         return 0
@@ -38,6 +39,7 @@ def write_version(df: DataFrame, path: str) -> int:
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of the table at ``path``, without the version column."""
+    spark.catalog.refreshByPath(path)
     df = spark.read.parquet(path)
     newest = df.agg(F.max(VERSION)).scalar()
     return df.where(F.col(VERSION) == newest).drop(VERSION)

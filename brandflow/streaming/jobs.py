@@ -75,6 +75,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema_if_empty: Optional[str] = None) -> DataFrame:
     """All rows written by ``write_batch`` (without the batch column)."""
     try:
+        spark.catalog.refreshByPath(path)
         return spark.read.parquet(path).drop(BATCH)
     except AnalysisException:
         if schema_if_empty is None:
@@ -83,7 +84,9 @@ def read_batches(spark: SparkSession, path: str, schema_if_empty: Optional[str]
 
 
 def _batches_before(spark: SparkSession, path: str, batch_id: int) -> Optional[DataFrame]:
+    """Rows earlier micro-batches wrote to ``path`` (listed afresh), or None."""
     try:
+        spark.catalog.refreshByPath(path)
         return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
     except AnalysisException:
         return None
@@ -397,15 +400,16 @@ def capture_stream(
         batch = batch.dropDuplicates(["_id", "snapshot"]).persist(_KEEP)
         numbers = sorted(r[0] for r in batch.select("snapshot").distinct().collect())
         outputs = []
+        previous = _previous_snapshot(spark, state_path, numbers[0]) if numbers else None
         for s in numbers:
             current = batch.where(F.col("snapshot") == s)
-            previous = _previous_snapshot(spark, state_path, s)
             if previous is None:
                 if not inserts_only:
                     outputs.append(_reads(current, topic))
             else:
                 outputs.append(_step_changes(previous, current, topic, inserts_only))
             _save_snapshot(current, state_path, s)
+            previous = current
         if outputs:
             out = outputs[0]
             for o in outputs[1:]:
@@ -431,7 +435,9 @@ def _change_schema(inserts_only: bool) -> str:
 
 
 def _previous_snapshot(spark: SparkSession, state_path: str, s: int) -> Optional[DataFrame]:
+    """The newest saved snapshot before ``s``, listed afresh."""
     try:
+        spark.catalog.refreshByPath(state_path)
         state = spark.read.parquet(state_path)
     except AnalysisException:
         return None
