@@ -132,3 +132,33 @@ def test_capture_stream_equals_batch(spark, small, scratch):
     key = lambda r: (r._id, r.snapshot, r.op)
     assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
     assert streamed.where(F.col("op") == "r").count() == batch.where(F.col("op") == "r").count()
+
+
+def test_publish_stream_equals_batch(spark, odd, scratch):
+    from brandflow.operators import events as E
+    from brandflow.sources.tables import read_requests
+
+    out = os.path.join(scratch, "out")
+
+    def run(live):
+        stream = read_stream(spark, live, schemas.REQUEST, "publish_requests*.parquet", 1)
+        return SJ.publish_stream(spark, stream, f"{out}/t", f"{out}/r", f"{out}/rc", f"{out}/ck")
+
+    streamed = _two_rounds(odd, "publish_requests", scratch, 4, run)
+    batch = E.publish_results(E.outcomes(read_requests(spark, table_path(odd, "publish_requests"))), "brand-events")
+    assert _bag(streamed) == _bag(batch.select(streamed.columns))
+    topic = spark.read.parquet(f"{out}/t")
+    assert topic.count() == batch.where("status = 'SUCCESS'").count()
+
+
+def test_dead_letter_stream_letters_each_message_once(spark, odd, scratch):
+    out = os.path.join(scratch, "out")
+
+    def run(live):
+        return SJ.dead_letter_stream(spark, _topic_stream(spark, live), f"{out}/d", f"{out}/ck", 2)
+
+    streamed = _two_rounds(odd, "topic_messages", scratch, 4, run)
+    batch = K.dead_letter(read_topic(spark, table_path(odd, "topic_messages")), 2)
+    ids = [r.message_id for r in streamed.collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r.message_id for r in batch.collect()}
