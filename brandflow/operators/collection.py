@@ -25,6 +25,7 @@ from brandflow.functions.json import (
     string_at,
 )
 from brandflow.functions.times import epoch_millis
+from brandflow.session import checkpoint_root
 from brandflow.operators.messages import BRAND_ID, EVENT_ID, EVENT_TYPE
 
 # Removes JSON white space outside strings: a string token is kept as it is
@@ -318,8 +319,10 @@ def field_paths(documents: DataFrame, max_depth: int = 64) -> DataFrame:
     The walk goes down one nesting level per step, exploding objects and
     arrays in one pass, and stops at the first level with no containers left
     (one small emptiness check per level) or at ``max_depth``.  Each level is
-    persisted, so a step reads only the level before it.
+    checkpointed to the session's checkpoint folder, so a step reads only the
+    level before it and a lost executor never forces a replay from the top.
     """
+    checkpoint_root(documents.sparkSession)
     level = documents.select(
         "_id", F.lit("").alias("path"), F.try_parse_json("document").alias("v")
     ).where(is_object(F.col("v")))
@@ -334,7 +337,7 @@ def field_paths(documents: DataFrame, max_depth: int = 64) -> DataFrame:
                 .when(is_array(F.col("v")), F.lit("array"))
                 .otherwise(json_type(F.col("v"))),
             )
-            .persist()
+            .checkpoint()
         )
         found.append(kids.select("_id", "path", "json_type"))
         level = kids.where(F.col("json_type").isin("object", "array")).select("_id", "path", "v")

@@ -28,6 +28,17 @@ from brandflow.sources.versions import read_current, write_version
 _KEEP = StorageLevel.MEMORY_AND_DISK
 
 
+def _not_yet_written(spark: SparkSession, rows: DataFrame, path: str, key: str = "message_id") -> DataFrame:
+    """``rows`` whose ``key`` is not already in the table at ``path``, so that
+    rerunning a job over the same input appends nothing twice."""
+    try:
+        spark.catalog.refreshByPath(path)
+        written = spark.read.parquet(path).select(key)
+    except AnalysisException:
+        return rows
+    return rows.join(written, key, "left_anti")
+
+
 def publish(
     spark: SparkSession,
     requests: DataFrame,
@@ -41,7 +52,8 @@ def publish(
     one receipt or rejection per request."""
     outcome = E.outcomes(requests).persist(_KEEP)
     accepted = outcome.where(F.col("error_code").isNull())
-    append(E.to_messages(accepted, topic, source).drop("request_id"), topic_path)
+    messages = E.to_messages(accepted, topic, source).drop("request_id")
+    append(_not_yet_written(spark, messages, topic_path), topic_path)
     append(E.publish_rejects(outcome), rejects_path)
     append(E.publish_results(outcome, topic), receipts_path)
     outcome.unpersist()
@@ -51,9 +63,11 @@ def publish(
 def ingest(
     spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str
 ) -> DataFrame:
-    """Topic to collection: append documents and rejects; returns the stored documents."""
+    """Topic to collection: append documents and rejects; returns the stored
+    documents.  Messages already in the collection are not stored again."""
     cands = D.ingest_candidates(messages).persist(_KEEP)
     docs, rejects = D.ingest_from_candidates(cands)
+    docs = _not_yet_written(spark, docs, collection_path)
     append(docs.withColumn("inserted_at", F.current_timestamp()), collection_path)
     append(rejects, rejects_path)
     cands.unpersist()
