@@ -202,3 +202,192 @@ def consume_acks(folder):
 
 def finite(x):
     return x is not None and not (isinstance(x, float) and math.isnan(x))
+
+
+# ---- the publish API's binding rules, written out directly -------------------
+
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+_INT_TEXT = re.compile(r"^-?[0-9]+$")
+_NUM_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+MIN_EPOCH, END_EPOCH = -62135596800, 253402300800
+
+
+class Reject(Exception):
+    pass
+
+
+def _number(v):
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def bind_leaf(v, kind):
+    if v is None:
+        return None
+    if kind == "string":
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, str):
+            return v
+        if _number(v):
+            return repr(v) if isinstance(v, float) else str(v)
+        raise Reject(kind)
+    if kind == "int":
+        if _number(v):
+            if isinstance(v, float) and not math.isfinite(v):
+                raise Reject(kind)
+            n = math.trunc(v)
+        elif isinstance(v, str) and v == "":
+            n = 0
+        elif isinstance(v, str) and _INT_TEXT.match(v):
+            n = int(v)
+        else:
+            raise Reject(kind)
+        if not INT_MIN <= n <= INT_MAX:
+            raise Reject(kind)
+        return n
+    if kind == "double":
+        if _number(v):
+            return float(v)
+        if isinstance(v, str) and v == "":
+            return 0.0
+        if isinstance(v, str) and _NUM_TEXT.match(v):
+            return float(v)
+        raise Reject(kind)
+    if kind == "boolean":
+        if isinstance(v, bool):
+            return v
+        if v in ("true", "false"):
+            return v == "true"
+        raise Reject(kind)
+    if kind == "instant":
+        if isinstance(v, str):
+            t = event_time({"eventMetadata": {"eventTimestamp": v}})
+            if t is None:
+                raise Reject(kind)
+            return t
+        if _number(v):
+            if not MIN_EPOCH <= v < END_EPOCH:
+                raise Reject(kind)
+            from decimal import Decimal
+
+            return int(Decimal(repr(v) if isinstance(v, float) else v) * 1_000_000)
+        raise Reject(kind)
+    raise ValueError(kind)
+
+
+def bind_value(v, spec):
+    if spec.kind == "record":
+        if v is None:
+            return None
+        if not isinstance(v, dict):
+            raise Reject("record")
+        return {f.name: bind_value(v.get(f.name), f.spec) for f in spec.fields}
+    if spec.kind == "list":
+        if v is None:
+            return None
+        if not isinstance(v, list):
+            raise Reject("list")
+        return [bind_value(e, spec.element) for e in v]
+    if spec.kind == "map":
+        if v is None:
+            return None
+        if not isinstance(v, dict):
+            raise Reject("map")
+        return {k: bind_value(e, spec.element) for k, e in v.items()}
+    return bind_leaf(v, spec.kind)
+
+
+def bind_request(body):
+    """(ok, bound event) under the publish rules; event is None when not ok."""
+    from brandflow.schemas import EVENT
+
+    if body is None or kind(body) != "object":
+        return False, None
+    doc = json.loads(body.strip(" \t\n\r"))
+    try:
+        return True, bind_value(doc, EVENT)
+    except Reject:
+        return False, None
+
+
+def java_double(x: float) -> str:
+    """Java's Double.toString: plain decimal in [1e-3, 1e7), else d.dddE<n>."""
+    from decimal import Decimal
+
+    if x == 0:
+        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+    r = repr(x)
+    if 1e-3 <= abs(x) < 1e7 and "e" not in r:
+        return r if "." in r else r + ".0"
+    sign, digits, exp = Decimal(r).as_tuple()
+    digits = "".join(map(str, digits)).rstrip("0") or "0"
+    exponent = len("".join(map(str, Decimal(r).as_tuple()[1]))) - 1 + exp
+    mantissa = digits[0] + "." + (digits[1:] or "0")
+    return ("-" if sign else "") + mantissa + "E" + str(exponent)
+
+
+def _instant_text(us: int) -> str:
+    from datetime import datetime, timezone
+
+    secs, frac = divmod(us, 1_000_000)
+    base = datetime.fromtimestamp(secs, tz=timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+    if frac == 0:
+        return base + "Z"
+    if frac % 1000 == 0:
+        return f"{base}.{frac // 1000:03d}Z"
+    return f"{base}.{frac:06d}Z"
+
+
+_HTML = {"<": "\\u003c", ">": "\\u003e", "&": "\\u0026", "=": "\\u003d", "'": "\\u0027"}
+
+
+def _text(s: str) -> str:
+    out = json.dumps(s, ensure_ascii=False)
+    for raw, esc in _HTML.items():
+        out = out.replace(raw, esc)
+    return out
+
+
+def canonical_json(value, spec, path=""):
+    """The publish path's JSON for a bound value (defaults already applied)."""
+    if value is None:
+        return "null"
+    if spec.kind == "record":
+        parts = []
+        for f in spec.fields:
+            v = value.get(f.name)
+            if v is None:
+                continue
+            parts.append(_text(f.name) + ":" + canonical_json(v, f.spec, f"{path}.{f.name}" if path else f.name))
+        return "{" + ",".join(parts) + "}"
+    if spec.kind == "list":
+        return "[" + ",".join(canonical_json(e, spec.element, path) for e in value) + "]"
+    if spec.kind == "map":
+        return "{" + ",".join(
+            _text(k) + ":" + canonical_json(v, spec.element, path) for k, v in value.items() if v is not None
+        ) + "}"
+    if spec.kind == "string":
+        return _text(value)
+    if spec.kind == "boolean":
+        return "true" if value else "false"
+    if spec.kind == "int":
+        return str(value)
+    if spec.kind == "double":
+        return java_double(value)
+    if spec.kind == "instant":
+        return _text(_instant_text(value))
+    raise ValueError(spec.kind)
+
+
+def with_defaults(value, spec):
+    if spec.kind != "record" or value is None:
+        return value
+    out = {}
+    for f in spec.fields:
+        v = value.get(f.name)
+        if f.spec.kind == "record":
+            v = with_defaults(v, f.spec)
+        elif v is None and f.default is not None:
+            v = f.default
+        out[f.name] = v
+    return out
