@@ -115,17 +115,22 @@ def ingest_stream(
     use_rocksdb_state(spark)
     firsts = messages.dropDuplicates(["message_id"])
 
+    supplied_path = f"{collection_path.rstrip('/')}_supplied_ids"
+
     def process(batch: DataFrame, batch_id: int) -> None:
         cands = D.ingest_candidates(batch).persist(_KEEP)
         docs, rejects = D.ingest_from_candidates(cands)
         docs = docs.withColumn("supplied", string_at(F.try_parse_json("raw"), "$._id").isNotNull())
-        earlier = _batches_before(spark, collection_path, batch_id)
+        kept_docs = docs = docs.persist(_KEEP)
         superseded = None
+        # Earlier holders of supplied ids live in a small side index (supplied
+        # ids only), so a micro-batch never rescans the whole collection.
+        earlier = _batches_before(spark, supplied_path, batch_id)
         if earlier is not None:
             gone = _batches_before(spark, superseded_path, batch_id)
             if gone is not None:
                 earlier = earlier.join(gone.select("message_id"), "message_id", "left_anti")
-            held = earlier.where(F.col("supplied")).select(
+            held = earlier.select(
                 "_id",
                 F.col("message_id").alias("held_id"),
                 F.col("published_at").alias("held_at"),
@@ -133,14 +138,13 @@ def ingest_stream(
             )
             clash = docs.where(F.col("supplied")).join(held, "_id")
             incoming_first = F.struct("published_at", "message_id") < F.struct("held_at", "held_id")
-            losers_now = clash.where(~incoming_first).select("message_id")
-            superseded = clash.where(incoming_first).select(F.col("held_id").alias("message_id"), "_id")
             late = clash.where(~incoming_first).select("message_id", "_id")
+            superseded = clash.where(incoming_first).select(
+                F.col("held_id").alias("message_id"), "_id", F.col("held_at").alias("published_at"), F.col("held_raw").alias("raw")
+            )
             rejects = rejects.unionByName(_collision_rejects(cands, late))
-            docs = docs.join(losers_now, "message_id", "left_anti")
-            old = earlier.join(superseded.select("message_id"), "message_id", "left_semi")
             rejects = rejects.unionByName(
-                old.select(
+                superseded.select(
                     "message_id",
                     F.encode("raw", "UTF-8").alias("data"),
                     F.lit(None).cast("int").alias("attempt"),
@@ -154,10 +158,13 @@ def ingest_stream(
                     ).alias("error"),
                 )
             )
+            docs = docs.join(late.select("message_id"), "message_id", "left_anti")
         write_batch(docs, collection_path, batch_id)
+        write_batch(docs.where(F.col("supplied")).select("_id", "message_id", "published_at", "raw"), supplied_path, batch_id)
         write_batch(rejects, rejects_path, batch_id)
         if superseded is not None:
-            write_batch(superseded, superseded_path, batch_id)
+            write_batch(superseded.select("message_id", "_id"), superseded_path, batch_id)
+        kept_docs.unpersist()
         cands.unpersist()
 
     run_until_caught_up(firsts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))

@@ -162,3 +162,42 @@ def test_dead_letter_stream_letters_each_message_once(spark, odd, scratch):
     ids = [r.message_id for r in streamed.collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.message_id for r in batch.collect()}
+
+
+def test_ingest_stream_lets_an_earlier_message_take_a_supplied_id(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up messages: "late" supplies _id x and arrives first; "early" was
+    # published before it, supplies the same id and arrives in a later file.
+    def msg(mid, body, minute):
+        return {
+            "message_id": mid,
+            "data": body.encode(),
+            "attributes": [("eventType", "E")],
+            "publish_time": dt.datetime(2026, 1, 1, 0, minute, tzinfo=dt.timezone.utc),
+            "attempt": 1,
+        }
+
+    schema = pa.schema(
+        [
+            ("message_id", pa.string()),
+            ("data", pa.binary()),
+            ("attributes", pa.map_(pa.string(), pa.string())),
+            ("publish_time", pa.timestamp("us", tz="UTC")),
+            ("attempt", pa.int32()),
+        ]
+    )
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    out = os.path.join(scratch, "out")
+    run = lambda: SJ.ingest_stream(spark, _topic_stream(spark, live), f"{out}/c", f"{out}/r", f"{out}/s", f"{out}/ck")
+    pq.write_table(pa.Table.from_pylist([msg("m-late", '{"_id":"x","v":2}', 5), msg("m-other", '{"v":3}', 6)], schema), os.path.join(live, "topic_messages-1.parquet"))
+    run()
+    pq.write_table(pa.Table.from_pylist([msg("m-early", '{"_id":"x","v":1}', 1), msg("m-late", '{"_id":"x","v":2}', 5)], schema), os.path.join(live, "topic_messages-2.parquet"))
+    docs = {r.message_id: r._id for r in run().collect()}
+    assert docs.keys() == {"m-early", "m-other"}
+    assert docs["m-early"] == "x"
+    rejects = spark.read.parquet(f"{out}/r").collect()
+    assert [r.message_id for r in rejects if r.error.errorCode == "CONSTRAINT_VIOLATION"] == ["m-late"]
