@@ -50,7 +50,7 @@ def publish(
 ) -> DataFrame:
     """Bulk publish: accepted events to the topic, rejects with their error,
     one receipt or rejection per request."""
-    outcome = E.outcomes(requests).persist(_KEEP)
+    outcome = E.outcomes(requests, with_paths=True).persist(_KEEP)
     accepted = outcome.where(F.col("error_code").isNull())
     messages = E.to_messages(accepted, topic, source).drop("request_id")
     append(_not_yet_written(spark, messages, topic_path), topic_path)
@@ -84,7 +84,7 @@ def publish_and_ingest(
     source: str = E.DEFAULT_SOURCE,
 ) -> DataFrame:
     """Publish requests to the topic, then ingest what was published."""
-    outcome = E.outcomes(requests).persist(_KEEP)
+    outcome = E.outcomes(requests, with_paths=True).persist(_KEEP)
     accepted = outcome.where(F.col("error_code").isNull())
     published = E.to_messages(accepted, topic, source)
     append(published.drop("request_id"), topic_path)

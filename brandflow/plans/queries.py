@@ -309,7 +309,7 @@ def publish_events(spark, folder):
 
 
 def classify_errors(spark, folder):
-    outcome = E.outcomes(requests(spark, folder))
+    outcome = E.outcomes(requests(spark, folder), with_paths=True)
     return E.classify_errors(outcome, "publish_requests")
 
 

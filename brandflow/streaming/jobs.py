@@ -214,7 +214,7 @@ def publish_stream(
     configure(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        outcome = E.outcomes(batch).persist(_KEEP)
+        outcome = E.outcomes(batch, with_paths=True).persist(_KEEP)
         accepted = outcome.where(F.col("error_code").isNull())
         write_batch(E.to_messages(accepted, topic, source).drop("request_id"), topic_path, batch_id)
         write_batch(E.publish_rejects(outcome), rejects_path, batch_id)
