@@ -113,7 +113,12 @@ def ingest_stream(
     """
     configure(spark)
     use_rocksdb_state(spark)
-    firsts = messages.dropDuplicates(["message_id"])
+    # Deliveries read and new messages per micro-batch, published with the
+    # query's progress (StreamingQueryProgress.observedMetrics).
+    observed = messages.observe("ingest_read", F.count(F.lit(1)).alias("read"))
+    firsts = observed.dropDuplicates(["message_id"]).observe(
+        "ingest_messages", F.count(F.lit(1)).alias("messages")
+    )
 
     supplied_path = f"{collection_path.rstrip('/')}_supplied_ids"
 
