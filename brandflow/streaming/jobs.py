@@ -509,3 +509,44 @@ def _step_changes(previous: DataFrame, current: DataFrame, topic: str, inserts_o
         F.unix_millis(taken_at).alias("ts_ms"),
         F.lit(topic).alias("topic"),
     )
+
+
+# ---- subscriber that starts "now" --------------------------------------------
+
+def subscription_start(spark: SparkSession, state_path: str, since=None):
+    """The start time of a subscription, fixed on first start and kept after.
+
+    On first start ``since`` (default: now) is written to ``state_path``; a
+    restart reads it back, so messages published before the first start stay
+    skipped however late they are delivered.
+    """
+    try:
+        spark.catalog.refreshByPath(state_path)
+        row = spark.read.parquet(state_path).first()
+        if row is not None:
+            return row[0]
+    except AnalysisException:
+        pass
+    start = spark.range(1).select(
+        (F.current_timestamp() if since is None else F.lit(since).cast("timestamp")).alias("since")
+    )
+    start.write.mode("errorifexists").parquet(state_path)
+    return spark.read.parquet(state_path).first()[0]
+
+
+def subscribe(
+    spark: SparkSession, deliveries: DataFrame, out_path: str, checkpoint: str, since=None
+) -> DataFrame:
+    """Deliveries published at or after the subscription's start, body decoded,
+    appended to ``out_path`` with a checkpointed file sink."""
+    from brandflow.operators.messages import read_since
+
+    configure(spark)
+    start = subscription_start(spark, f"{checkpoint.rstrip('/')}_since", since)
+    run_until_caught_up(
+        read_since(deliveries, start)
+        .writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return spark.read.parquet(out_path)

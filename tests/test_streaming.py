@@ -201,3 +201,21 @@ def test_ingest_stream_lets_an_earlier_message_take_a_supplied_id(spark, scratch
     assert docs["m-early"] == "x"
     rejects = spark.read.parquet(f"{out}/r").collect()
     assert [r.message_id for r in rejects if r.error.errorCode == "CONSTRAINT_VIOLATION"] == ["m-late"]
+
+
+def test_subscription_keeps_its_start_across_restarts(spark, odd, scratch):
+    from brandflow.operators import messages as M
+
+    out = os.path.join(scratch, "out")
+    since = "2026-02-15 00:00:00"
+    first = {"since": since}
+
+    def run(live):
+        # the second start passes no start time: the stored one must be used
+        s = first.pop("since", None)
+        return SJ.subscribe(spark, _topic_stream(spark, live), f"{out}/o", f"{out}/ck", s)
+
+    streamed = _two_rounds(odd, "topic_messages", scratch, 4, run)
+    batch = M.read_since(read_topic(spark, table_path(odd, "topic_messages")), since)
+    cols = ["message_id", "body", "publish_time", "attempt"]
+    assert _bag(streamed.select(cols)) == _bag(batch.select(cols))
