@@ -155,11 +155,14 @@ def capture(
     database: str,
     collection: str,
 ) -> DataFrame:
-    """Snapshots to change events, appended to the change topic as JSON messages."""
+    """Snapshots to change events, appended to the change topic as JSON
+    messages; the change rows themselves go to ``<change_topic_path>_changes``."""
     changes = C.capture_changes(documents, prefix, database, collection).persist(_KEEP)
     append(C.change_messages(changes), change_topic_path)
-    out = changes.select(*C.CHANGE_COLUMNS)
-    return out
+    rows_path = f"{change_topic_path.rstrip('/')}_changes"
+    append(changes.select(*C.CHANGE_COLUMNS), rows_path)
+    changes.unpersist()
+    return spark.read.parquet(rows_path)
 
 
 def upsert(spark: SparkSession, messages: DataFrame, table_path: str) -> DataFrame:
