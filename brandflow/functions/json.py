@@ -171,7 +171,3 @@ def object_keys_in_order(text: Column) -> Column:
     """Distinct top-level member names of a JSON object text, first appearance first."""
     return F.array_distinct(F.json_object_keys(text))
 
-
-def compact_json(x: Column) -> Column:
-    """Compact JSON text of a VARIANT value."""
-    return F.to_json(x)

@@ -250,13 +250,6 @@ def change_messages(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replay c/u/d changes of one step over ``base`` (``_id, document``)."""
-    upserts = changes.where(F.col("op").isin("c", "u", "r")).select("_id", F.col("after").alias("document"))
-    touched = changes.select("_id")
-    return base.join(touched, "_id", "left_anti").unionByName(upserts)
-
-
 def deleted_documents(documents: DataFrame) -> DataFrame:
     """Documents present in snapshot s-1 and gone from snapshot s."""
     pairs = _pairs(documents).where(F.col("new_doc").isNull())

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.functions.json import with_json_body
+from brandflow.schemas import ERROR_STATUS
 from brandflow.functions.text import decode_utf8, upper_text
 from brandflow.operators.documents import error_struct
 from brandflow.operators.messages import consume_ok, distinct_messages
 
 CONSUME_ERROR = "PUBSUB_CONSUME_ERROR"
-CONSUME_STATUS = 500
+CONSUME_STATUS = ERROR_STATUS[CONSUME_ERROR]
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:

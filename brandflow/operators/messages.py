@@ -12,17 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandflow.functions.json import (
-    ARRAY,
-    EMPTY,
-    INVALID,
-    NULL_LITERAL,
-    OBJECT,
-    SCALAR,
-    string_at,
-    with_json_body,
-)
-from brandflow.functions.text import decode_utf8, had_invalid_utf8, utf8_length
+from brandflow.functions.json import EMPTY, NULL_LITERAL, OBJECT, string_at, with_json_body
+from brandflow.functions.text import decode_utf8, had_invalid_utf8
 from brandflow.functions.times import parse_instant
 
 BRAND_ID = "$.tailoredBrand.tailoredBrandId"
@@ -176,8 +167,6 @@ def observe_ingest_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-ALL_KINDS = (EMPTY, NULL_LITERAL, OBJECT, ARRAY, SCALAR, INVALID)
-
 
 # Reference SQL (DuckDB, tables as views under their names) for the reports
 # above that need no JSON parsing.

@@ -9,7 +9,7 @@ from what it wrote.  Work shared by several outputs is persisted once
 
 from __future__ import annotations
 
-from typing import Mapping, Optional
+from typing import Mapping
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from brandflow import schemas
 from brandflow.functions.json import OBJECT, string_at
 from brandflow.operators import collection as C
 from brandflow.operators import consume as K
