@@ -102,9 +102,11 @@ def consume(
     deliveries: DataFrame,
     listener_paths: Mapping[str, str],
     retry_path: str,
+    feed_path: str | None = None,
 ) -> DataFrame:
     """Judge each delivery; every listener gets every acked payload, nacks go
-    to the retry table.  Returns the per-delivery feed."""
+    to the retry table.  Returns the per-delivery feed, read back from
+    ``feed_path`` when one is given."""
     judged = K.judge_deliveries(deliveries).persist(_KEEP)
     feed = judged.select(
         "message_id", "attempt", "ack", F.when(F.col("ack"), F.col("text")).alias("payload")
@@ -112,6 +114,10 @@ def consume(
     for name, path in listener_paths.items():
         append(K.fan_out(feed, [name]), path)
     append(K.nacked(judged), retry_path)
+    if feed_path is not None:
+        append(feed, feed_path)
+        judged.unpersist()
+        return spark.read.parquet(feed_path)
     judged.unpersist()
     return feed
 

@@ -245,7 +245,7 @@ def merge_brands_into_collection(spark, folder):
 def consume_feed(spark, folder):
     out = run_dir(spark, "consume_feed")
     listeners = {name: f"{out}/listener={name}" for name in LISTENERS}
-    return jobs.consume(spark, topic(spark, folder), listeners, f"{out}/retries")
+    return jobs.consume(spark, topic(spark, folder), listeners, f"{out}/retries", f"{out}/feed")
 
 
 def fan_out_listeners(spark, folder):
