@@ -231,6 +231,12 @@ def publish_stream(
 
 # ---- consume, fan-out, relay, dead letters ---------------------------------------
 
+JUDGED = (
+    "message_id string, attempt int, ack boolean, payload string, kind string, "
+    "data binary, publish_time timestamp"
+)
+
+
 def consume_stream(
     spark: SparkSession,
     deliveries: Callable[[], DataFrame],
@@ -239,28 +245,50 @@ def consume_stream(
     retry_path: str,
     checkpoint_root: str,
 ) -> DataFrame:
-    """The consumer as independent streaming queries over the same topic: the
-    per-delivery feed, one query per listener and one for nacks.  Each has its
-    own checkpoint and file sink, so a slow listener never holds back or loses
-    rows for another.  ``deliveries`` builds a fresh stream per query."""
+    """The consumer as a two-stage streaming pipeline.
+
+    Stage one judges every delivery once (one JSON parse per delivery) into
+    the feed table.  Stage two is one query per listener, plus one for nacks,
+    each streaming the feed table with its own checkpoint and file sink, so a
+    slow listener never holds back or loses rows for another, and adding a
+    listener adds no parsing.  ``deliveries`` builds the source stream.
+    """
     configure(spark)
-    outputs = {"feed": (K.consume_feed(deliveries()), feed_path)}
-    for name, path in listener_paths.items():
-        outputs[f"listener-{name}"] = (K.fan_out(K.consume_feed(deliveries()), [name]), path)
-    outputs["retries"] = (K.nacked(K.judge_deliveries(deliveries())), retry_path)
-    queries = [
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", f"{checkpoint_root}/{name}")
-        .trigger(availableNow=True)
-        .start()
-        for name, (df, path) in outputs.items()
-    ]
+    judged = K.judge_deliveries(deliveries()).select(
+        "message_id",
+        "attempt",
+        "ack",
+        F.when(F.col("ack"), F.col("text")).alias("payload"),
+        "kind",
+        "data",
+        "publish_time",
+    )
+    run_until_caught_up(
+        judged.writeStream.format("parquet")
+        .option("path", feed_path)
+        .option("checkpointLocation", f"{checkpoint_root}/feed")
+    )
+    outputs = {
+        f"listener-{name}": (lambda feed, n=name: K.fan_out(feed, [n]), path)
+        for name, path in listener_paths.items()
+    }
+    outputs["retries"] = (K.nacked, retry_path)
+    queries = []
+    for name, (transform, path) in outputs.items():
+        feed = spark.readStream.schema(JUDGED).parquet(feed_path)
+        queries.append(
+            transform(feed)
+            .writeStream.format("parquet")
+            .option("path", path)
+            .option("checkpointLocation", f"{checkpoint_root}/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    return spark.read.parquet(feed_path)
+    return spark.read.parquet(feed_path).select("message_id", "attempt", "ack", "payload")
 
 
 def relay_stream(
