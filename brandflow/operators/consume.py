@@ -19,22 +19,22 @@ CONSUME_ERROR = "PUBSUB_CONSUME_ERROR"
 CONSUME_STATUS = ERROR_STATUS[CONSUME_ERROR]
 
 
-def judge_deliveries(deliveries: DataFrame) -> DataFrame:
+def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery with its decoded text, body kind and ``ack`` flag."""
-    judged = with_json_body(deliveries.withColumn("text", decode_utf8(F.col("data"))))
-    return judged.withColumn("ack", consume_ok(F.col("kind")))
+    checked = with_json_body(deliveries.withColumn("text", decode_utf8(F.col("data"))))
+    return checked.withColumn("ack", consume_ok(F.col("kind")))
 
 
 def consume_feed(deliveries: DataFrame) -> DataFrame:
     """One row per delivery: ack, and the unchanged decoded payload when acked."""
-    return judge_deliveries(deliveries).select(
+    return check_deliveries(deliveries).select(
         "message_id", "attempt", "ack", F.when(F.col("ack"), F.col("text")).alias("payload")
     )
 
 
-def nacked(judged: DataFrame, path: str = "topic_messages") -> DataFrame:
+def nacked(checked: DataFrame, path: str = "topic_messages") -> DataFrame:
     """Nacked deliveries in the reject layout, labelled PUBSUB_CONSUME_ERROR."""
-    return judged.where(~F.col("ack")).select(
+    return checked.where(~F.col("ack")).select(
         "message_id",
         "data",
         "attempt",
@@ -65,8 +65,8 @@ def redeliver_nacks(deliveries: DataFrame, max_attempts: int = 5) -> tuple[DataF
     attempt number).  The consumer's check is deterministic, so every round
     fails again; all rounds are generated at once instead of looping.
     """
-    judged = judge_deliveries(deliveries)
-    per_message = judged.groupBy("message_id").agg(
+    checked = check_deliveries(deliveries)
+    per_message = checked.groupBy("message_id").agg(
         F.max("attempt").alias("first_attempt"),
         F.bool_or(~F.col("ack")).alias("nacked"),
         F.any_value("data").alias("data"),
@@ -95,9 +95,9 @@ def redeliver_nacks(deliveries: DataFrame, max_attempts: int = 5) -> tuple[DataF
 
 def dead_letter(deliveries: DataFrame, max_attempts: int = 5) -> DataFrame:
     """Messages with a failing delivery at or beyond ``max_attempts``."""
-    judged = judge_deliveries(deliveries)
+    checked = check_deliveries(deliveries)
     return (
-        judged.groupBy("message_id")
+        checked.groupBy("message_id")
         .agg(
             F.max("attempt").alias("attempts"),
             F.bool_or(~F.col("ack") & (F.col("attempt") >= max_attempts)).alias("exhausted"),

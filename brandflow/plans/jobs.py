@@ -104,21 +104,21 @@ def consume(
     retry_path: str,
     feed_path: str | None = None,
 ) -> DataFrame:
-    """Judge each delivery; every listener gets every acked payload, nacks go
+    """Check each delivery; every listener gets every acked payload, nacks go
     to the retry table.  Returns the per-delivery feed, read back from
     ``feed_path`` when one is given."""
-    judged = K.judge_deliveries(deliveries).persist(_KEEP)
-    feed = judged.select(
+    checked = K.check_deliveries(deliveries).persist(_KEEP)
+    feed = checked.select(
         "message_id", "attempt", "ack", F.when(F.col("ack"), F.col("text")).alias("payload")
     )
     for name, path in listener_paths.items():
         append(K.fan_out(feed, [name]), path)
-    append(K.nacked(judged), retry_path)
+    append(K.nacked(checked), retry_path)
     if feed_path is not None:
         append(feed, feed_path)
-        judged.unpersist()
+        checked.unpersist()
         return spark.read.parquet(feed_path)
-    judged.unpersist()
+    checked.unpersist()
     return feed
 
 

@@ -231,7 +231,7 @@ def publish_stream(
 
 # ---- consume, fan-out, relay, dead letters ---------------------------------------
 
-JUDGED = (
+CHECKED_FEED = (
     "message_id string, attempt int, ack boolean, payload string, kind string, "
     "data binary, publish_time timestamp"
 )
@@ -247,14 +247,14 @@ def consume_stream(
 ) -> DataFrame:
     """The consumer as a two-stage streaming pipeline.
 
-    Stage one judges every delivery once (one JSON parse per delivery) into
+    Stage one checks every delivery once (one JSON parse per delivery) into
     the feed table.  Stage two is one query per listener, plus one for nacks,
     each streaming the feed table with its own checkpoint and file sink, so a
     slow listener never holds back or loses rows for another, and adding a
     listener adds no parsing.  ``deliveries`` builds the source stream.
     """
     configure(spark)
-    judged = K.judge_deliveries(deliveries()).select(
+    checked = K.check_deliveries(deliveries()).select(
         "message_id",
         "attempt",
         "ack",
@@ -264,7 +264,7 @@ def consume_stream(
         "publish_time",
     )
     run_until_caught_up(
-        judged.writeStream.format("parquet")
+        checked.writeStream.format("parquet")
         .option("path", feed_path)
         .option("checkpointLocation", f"{checkpoint_root}/feed")
     )
@@ -275,7 +275,7 @@ def consume_stream(
     outputs["retries"] = (K.nacked, retry_path)
     queries = []
     for name, (transform, path) in outputs.items():
-        feed = spark.readStream.schema(JUDGED).parquet(feed_path)
+        feed = spark.readStream.schema(CHECKED_FEED).parquet(feed_path)
         queries.append(
             transform(feed)
             .writeStream.format("parquet")

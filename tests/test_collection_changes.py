@@ -10,7 +10,7 @@ from brandflow.operators import changefeed as CF
 from brandflow.operators import collection as C
 from brandflow.sources.tables import read_change_topic, read_collection, table_path
 
-import reference as R
+import brute_force as R
 
 
 def snapshots(spark, folder):

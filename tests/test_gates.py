@@ -11,7 +11,7 @@ from brandflow.functions.text import decode_utf8, had_invalid_utf8
 from brandflow.operators import messages as M
 from brandflow.sources.tables import read_topic, table_path
 
-import reference as R
+import brute_force as R
 
 # Made-up bodies covering each way a text can fail to be exactly one value.
 ODD_BODIES = [

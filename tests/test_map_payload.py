@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from brandflow.operators import consume as K
 from brandflow.sources.tables import read_topic, table_path
 
-import reference as R
+import brute_force as R
 
 
 def test_column_function_runs_in_the_jvm(spark, small):

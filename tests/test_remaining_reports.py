@@ -17,7 +17,7 @@ from brandflow.operators import events as E
 from brandflow.operators import messages as M
 from brandflow.sources.tables import read_change_topic, read_collection, read_requests, read_topic, table_path
 
-import reference as R
+import brute_force as R
 
 
 @pytest.fixture(params=["sf0.01", "odd"])

@@ -14,7 +14,7 @@ from brandflow.operators import documents as D
 from brandflow.operators import messages as M
 from brandflow.sources.tables import read_topic, table_path
 
-import reference as R
+import brute_force as R
 
 
 def topic(spark, folder):

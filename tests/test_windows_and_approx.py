@@ -13,7 +13,7 @@ from brandflow.operators import activity as A
 from brandflow.operators import collection as C
 from brandflow.sources.tables import read_collection, read_topic, table_path
 
-import reference as R
+import brute_force as R
 
 HOUR = 3600 * 1_000_000
 QUARTER = 900 * 1_000_000
