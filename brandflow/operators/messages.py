@@ -186,3 +186,17 @@ SELECT message_id, any_value(data) AS data, min(publish_time) AS publish_time,
        count(*) AS deliveries, max(attempt) AS max_attempt
 FROM topic_messages GROUP BY message_id
 """
+
+
+def rejects_by_producer(messages: DataFrame) -> DataFrame:
+    """Distinct messages the ingest gate rejects, per publishing source (the
+    ``source`` attribute, null when absent) and body kind, to find the
+    producer that sends bad bodies."""
+    kinds = parsed_messages(messages).where(F.col("kind") != OBJECT)
+    return kinds.groupBy(
+        F.element_at("attributes", F.lit("source")).alias("source"), "kind"
+    ).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("publish_time").alias("first_published"),
+        F.max("publish_time").alias("last_published"),
+    )

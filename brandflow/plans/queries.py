@@ -100,6 +100,10 @@ def read_topic_since(spark, folder):
     return M.read_since(t, _mid_publish_time(t))
 
 
+def rejects_by_producer(spark, folder):
+    return M.rejects_by_producer(topic(spark, folder))
+
+
 def observe_ingest_counts(spark, folder):
     return M.observe_ingest_counts(topic(spark, folder))
 
@@ -207,6 +211,10 @@ def brand_status_history(spark, folder):
     return B.brand_status_history(topic(spark, folder))
 
 
+def brand_change_digest(spark, folder):
+    return B.brand_change_digest(topic(spark, folder))
+
+
 def out_of_order_events(spark, folder):
     return B.out_of_order_events(topic(spark, folder))
 

@@ -158,3 +158,37 @@ def test_request_outcomes_per_day(spark, folder):
         expected[(r["received_at"].date(), code)] += 1
     got = {(r.day, r.outcome): r.requests for r in E.request_outcome_daily(reqs).collect()}
     assert got == dict(expected)
+
+
+def test_rejects_by_producer(spark, folder):
+    expected = Counter()
+    for mid, r in R.distinct_messages(folder).items():
+        k = R.kind(R.decoded(r))
+        if k != "object":
+            expected[(dict(r["attributes"]).get("source"), k)] += 1
+    got = {(r.source, r.kind): r.messages for r in M.rejects_by_producer(topic(spark, folder)).collect()}
+    assert got == dict(expected)
+
+
+def test_brand_change_digest(spark, folder):
+    import datetime as dt
+
+    per = defaultdict(list)
+    for mid, (r, doc) in R.objects(folder).items():
+        b = R.string(doc, "tailoredBrand", "tailoredBrandId")
+        t = R.event_time(doc)
+        if b is None or t is None:
+            continue
+        tb = doc.get("tailoredBrand")
+        fields = {k: json.dumps(v, sort_keys=True) for k, v in tb.items()} if isinstance(tb, dict) else {}
+        per[b].append((t, R.micros(r["publish_time"]), mid, fields))
+    expected = Counter()
+    for b, evs in per.items():
+        evs.sort(key=lambda e: e[:3])
+        for prev, cur in zip(evs, evs[1:]):
+            day = dt.datetime.fromtimestamp(cur[0] // 1_000_000, dt.timezone.utc).date()
+            for f in set(prev[3]) | set(cur[3]):
+                if prev[3].get(f) != cur[3].get(f):
+                    expected[(b, day, f)] += 1
+    got = {(r.brand_id, r.day, r.field): r.changes for r in B.brand_change_digest(topic(spark, folder)).collect()}
+    assert got == dict(expected)
