@@ -219,3 +219,17 @@ def test_subscription_keeps_its_start_across_restarts(spark, odd, scratch):
     batch = M.read_since(read_topic(spark, table_path(odd, "topic_messages")), since)
     cols = ["message_id", "body", "publish_time", "attempt"]
     assert _bag(streamed.select(cols)) == _bag(batch.select(cols))
+
+
+def test_hourly_stream_emits_each_window_once(spark, odd, scratch):
+    out = os.path.join(scratch, "out")
+    run = lambda live: SJ.hourly_event_counts_stream(spark, _topic_stream(spark, live), f"{out}/h", f"{out}/ck")
+    streamed = _two_rounds(odd, "topic_messages", scratch, 4, run).collect()
+    keys = [(r.window_start, r.event_type) for r in streamed]
+    assert len(keys) == len(set(keys))
+    batch = {
+        (r.window_start, r.event_type): r.events
+        for r in A.hourly_event_counts(read_topic(spark, table_path(odd, "topic_messages"))).collect()
+    }
+    for r in streamed:
+        assert 0 < r.events <= batch[(r.window_start, r.event_type)]
