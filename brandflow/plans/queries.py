@@ -215,6 +215,10 @@ def brand_change_digest(spark, folder):
     return B.brand_change_digest(topic(spark, folder))
 
 
+def brand_field_timeline(spark, folder):
+    return B.brand_field_timeline(topic(spark, folder))
+
+
 def out_of_order_events(spark, folder):
     return B.out_of_order_events(topic(spark, folder))
 

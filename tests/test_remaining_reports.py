@@ -192,3 +192,30 @@ def test_brand_change_digest(spark, folder):
                     expected[(b, day, f)] += 1
     got = {(r.brand_id, r.day, r.field): r.changes for r in B.brand_change_digest(topic(spark, folder)).collect()}
     assert got == dict(expected)
+
+
+def test_brand_field_timeline(spark, folder):
+    from brandflow.schemas import EVENT
+
+    names = [f.name for f in EVENT.fields[1].spec.fields if f.name != "tailoredBrandId"]
+    per = defaultdict(list)
+    for mid, (r, doc) in R.objects(folder).items():
+        b = R.string(doc, "tailoredBrand", "tailoredBrandId")
+        t = R.event_time(doc)
+        if b is None or t is None:
+            continue
+        tb = doc.get("tailoredBrand") if isinstance(doc.get("tailoredBrand"), dict) else {}
+        per[b].append((t, R.micros(r["publish_time"]), mid, tb))
+    expected = {}
+    for b, evs in per.items():
+        evs.sort(key=lambda e: e[:3])
+        for n in names:
+            cur = None
+            for t, _, _, tb in evs:
+                v = json.dumps(tb[n], sort_keys=True) if n in tb else None
+                if cur is None or cur[1] != v:
+                    cur = [t, v, 0]
+                    expected[(b, n, t)] = cur
+                cur[2] += 1
+    got = {(r.brand_id, r.field, R.micros(r.valid_from)): r.events for r in B.brand_field_timeline(topic(spark, folder)).collect()}
+    assert got == {k: v[2] for k, v in expected.items()}
