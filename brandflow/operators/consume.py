@@ -14,6 +14,7 @@ from brandflow.schemas import ERROR_STATUS
 from brandflow.functions.text import decode_utf8, upper_text
 from brandflow.operators.documents import error_struct
 from brandflow.operators.messages import consume_ok, distinct_messages
+from brandflow.sources.tables import spread_small_input
 
 CONSUME_ERROR = "PUBSUB_CONSUME_ERROR"
 CONSUME_STATUS = ERROR_STATUS[CONSUME_ERROR]
@@ -21,7 +22,7 @@ CONSUME_STATUS = ERROR_STATUS[CONSUME_ERROR]
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery with its decoded text, body kind and ``ack`` flag."""
-    checked = with_json_body(deliveries.withColumn("text", decode_utf8(F.col("data"))))
+    checked = with_json_body(spread_small_input(deliveries).withColumn("text", decode_utf8(F.col("data"))))
     return checked.withColumn("ack", consume_ok(F.col("kind")))
 
 

@@ -52,6 +52,23 @@ def read_change_topic(spark: SparkSession, path: str, fmt: str = "parquet", **op
     return read_table(spark, path, schemas.CHANGE_MESSAGE, fmt, **options)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread the rows of a small batch input over all cores before CPU-heavy
+    per-row work.
+
+    An input read as fewer partitions than the cluster has cores (a single
+    Parquet row group, say) would otherwise run that work in a few tasks.
+    Inputs that already have enough partitions, and streams, are returned
+    unchanged, so large inputs never pay for an extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_stream(
     spark: SparkSession,
     folder: str,
