@@ -383,24 +383,29 @@ def hourly_event_counts_stream(
     checkpoint: str,
     lateness: str = "2 hours",
 ) -> DataFrame:
-    """Events and approximate distinct brands per event-time hour and event
-    type.  With a watermark ``lateness`` behind the newest event time, each
-    hour is emitted once when it closes and its state is then dropped;
-    events later than that are left out (the batch report counts them)."""
+    """Events and distinct brands per event-time hour and event type.
+
+    With a watermark ``lateness`` behind the newest event time, each hour is
+    emitted once when it closes and its state is then dropped; events later
+    than that are left out (the batch report counts them).  Distinct brands
+    are exact: a first aggregation per (hour, type, brand) feeds a second per
+    (hour, type) through the window's time.
+    """
     configure(spark)
     use_rocksdb_state(spark)
     objs = with_event_members(with_body(messages)).where(
         (F.col("kind") == OBJECT) & F.col("event_time").isNotNull()
     )
-    counts = (
+    per_brand = (
         objs.withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["message_id"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "event_type")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("brand_id", 0.01).alias("brands_approx"),
-        )
-        .select(F.col("w.start").alias("window_start"), "event_type", "events", "brands_approx")
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "event_type", "brand_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = (
+        per_brand.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"), "event_type")
+        .agg(F.sum("n").alias("events"), F.count("brand_id").alias("brands"))
+        .select(F.col("h.start").alias("window_start"), "event_type", "events", "brands")
     )
     run_until_caught_up(
         counts.writeStream.outputMode("append")

@@ -233,3 +233,22 @@ def test_hourly_stream_emits_each_window_once(spark, odd, scratch):
     }
     for r in streamed:
         assert 0 < r.events <= batch[(r.window_start, r.event_type)]
+
+
+def test_hourly_stream_counts_brands_exactly(spark, odd, scratch):
+    out = os.path.join(scratch, "out")
+    run = lambda live: SJ.hourly_event_counts_stream(spark, _topic_stream(spark, live), f"{out}/h", f"{out}/ck")
+    streamed = _two_rounds(odd, "topic_messages", scratch, 4, run).collect()
+    batch = {
+        (r.window_start, r.event_type): (r.events, r.brands)
+        for r in A.hourly_event_counts(read_topic(spark, table_path(odd, "topic_messages"))).collect()
+    }
+    complete = 0
+    for r in streamed:
+        events, brands = batch[(r.window_start, r.event_type)]
+        assert r.events <= events and r.brands <= brands
+        if r.events == events:
+            # no late row was dropped from this window: the count is exact
+            assert r.brands == brands
+            complete += 1
+    assert complete > 0
