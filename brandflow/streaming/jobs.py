@@ -59,6 +59,12 @@ def run_until_caught_up(writer: DataStreamWriter, timeout_seconds: Optional[int]
     return query
 
 
+def start_polling(writer: DataStreamWriter, every: str) -> StreamingQuery:
+    """Start a query that runs continuously, a micro-batch every ``every``
+    (for example ``"1 second"``), and return its handle."""
+    return writer.trigger(processingTime=every).start()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch=<id>`` of ``path``,
     replacing that partition if the batch runs again."""
@@ -100,7 +106,8 @@ def ingest_stream(
     rejects_path: str,
     superseded_path: str,
     checkpoint: str,
-) -> DataFrame:
+    poll_every: Optional[str] = None,
+):
     """Topic stream to collection, with the batch ingest's rules.
 
     Each message id is stored at most once (stateful de-duplication).  A
@@ -109,6 +116,7 @@ def ingest_stream(
     id already stored, the stored document's message id is appended to
     ``superseded_path`` and rejected, and the earlier one is stored.
     ``stored_documents`` reads the collection with superseded rows removed.
+    With ``poll_every`` the query keeps running and its handle is returned.
     """
     configure(spark)
     use_rocksdb_state(spark)
@@ -171,7 +179,10 @@ def ingest_stream(
         kept_docs.unpersist()
         cands.unpersist()
 
-    run_until_caught_up(firsts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    writer = firsts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if poll_every is not None:
+        return start_polling(writer, poll_every)
+    run_until_caught_up(writer)
     return stored_documents(spark, collection_path, superseded_path)
 
 
@@ -429,13 +440,18 @@ def capture_stream(
     database: str,
     collection: str,
     inserts_only: bool = False,
-) -> DataFrame:
+    poll_every: Optional[str] = None,
+):
     """Change capture over snapshots arriving as a stream, each snapshot whole.
 
     The last snapshot seen is kept in ``state_path`` (one folder per
     snapshot).  The first snapshot ever seen gives ``r`` events once; each
-    later one is diffed against the one before it.  With ``inserts_only``
-    only ``c`` events are emitted, with ``inserted_at`` copied.
+    later one is diffed against the one before it.  Snapshots must arrive whole
+    and in ascending order (a file source takes new files in modification-time
+    order).  With ``inserts_only``
+    only ``c`` events are emitted, with ``inserted_at`` copied.  With
+    ``poll_every`` (for example ``"1 second"``) the query keeps running and its
+    handle is returned instead of the changes.
     """
     configure(spark)
     topic = C.topic_name(prefix, database, collection)
@@ -465,7 +481,10 @@ def capture_stream(
             out.unpersist()
         batch.unpersist()
 
-    run_until_caught_up(documents.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    writer = documents.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if poll_every is not None:
+        return start_polling(writer, poll_every)
+    run_until_caught_up(writer)
     return read_batches(spark, changes_path, _change_schema(inserts_only))
 
 

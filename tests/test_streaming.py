@@ -121,8 +121,11 @@ def test_capture_stream_equals_batch(spark, small, scratch):
 
     numbers = sorted(set(tb.column("snapshot").to_pylist()))
     os.makedirs(staging)
-    for s in numbers:
-        pq.write_table(tb.filter(pc.equal(tb.column("snapshot"), s)), os.path.join(staging, f"brand_documents-{s}.parquet"))
+    for i, s in enumerate(numbers):
+        path = os.path.join(staging, f"brand_documents-{s}.parquet")
+        pq.write_table(tb.filter(pc.equal(tb.column("snapshot"), s)), path)
+        # snapshots arrive in ascending order: give the files increasing times
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
     os.rename(os.path.join(staging, f"brand_documents-{numbers[0]}.parquet"), os.path.join(live, f"brand_documents-{numbers[0]}.parquet"))
     run(live)
     for s in numbers[1:]:
@@ -252,3 +255,20 @@ def test_hourly_stream_counts_brands_exactly(spark, odd, scratch):
             assert r.brands == brands
             complete += 1
     assert complete > 0
+
+
+def test_capture_can_run_continuously(spark, small, scratch):
+    out = os.path.join(scratch, "out")
+    stream = read_stream(spark, os.path.dirname(table_path(small, "brand_documents")), schemas.SNAPSHOT_DOCUMENT, "brand_documents*.parquet")
+    query = SJ.capture_stream(
+        spark, stream, f"{out}/ch", f"{out}/t", f"{out}/st", f"{out}/ck", "cdc", "catalog", "brands", poll_every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    docs = read_collection(spark, table_path(small, "brand_documents")).dropDuplicates(["_id", "snapshot"])
+    batch = C.capture_changes(docs, "cdc", "catalog", "brands")
+    got = SJ.read_batches(spark, f"{out}/ch")
+    key = lambda r: (r._id, r.snapshot, r.op)
+    assert sorted(map(key, got.collect())) == sorted(map(key, batch.collect()))
