@@ -41,13 +41,35 @@ def generated_id(message_id: Column) -> Column:
     return F.substring(F.sha2(F.concat(F.lit("document:"), message_id), 256), 1, 24)
 
 
-def assign_document_ids(objects: DataFrame) -> DataFrame:
+# A member named _id appears in JSON text as "_id", unless one of its letters
+# is written as a \u escape (\u005f, \u0069 or \u0064, any hex case).
+_MAY_NAME_ID = r'"_id"|\\u00(5[fF]|69|64)'
+
+
+def may_supply_id(text: Column) -> Column:
+    """False only for texts that cannot hold a member named ``_id``: a cheap
+    test that spares a JSON parse for almost every message."""
+    return text.rlike(_MAY_NAME_ID)
+
+
+def _first_holders(parsed: DataFrame) -> DataFrame:
+    supplied = parsed.select(
+        string_at(F.col("doc"), "$._id").alias("_id"), "publish_time", "message_id"
+    ).where(F.col("_id").isNotNull())
+    return supplied.groupBy("_id").agg(F.min(F.struct("publish_time", "message_id")).alias("__first"))
+
+
+def assign_document_ids(objects: DataFrame, id_source: DataFrame | None = None) -> DataFrame:
     """Add ``_id``, ``supplied`` and ``kept`` to one-row-per-message objects.
 
     A supplied ``_id`` is kept only by its first message (earliest publish
     time, then smallest message id).  The first message per id is found with
     a grouped minimum, which combines map-side, so a heavily repeated id does
     not pile up in one task; the join back is an equi-join on the id.
+
+    ``id_source`` (distinct messages with decoded ``text``, not yet parsed)
+    lets the first holders be found from the few messages whose text can name
+    an ``_id`` at all, instead of a second parse of every message.
     """
     supplied_id = string_at(F.col("doc"), "$._id")
     df = (
@@ -55,11 +77,11 @@ def assign_document_ids(objects: DataFrame) -> DataFrame:
         .withColumn("supplied", F.col("__sid").isNotNull())
         .withColumn("_id", F.coalesce(F.col("__sid"), generated_id(F.col("message_id"))))
     )
-    firsts = (
-        df.where(F.col("supplied"))
-        .groupBy("_id")
-        .agg(F.min(F.struct("publish_time", "message_id")).alias("__first"))
-    )
+    if id_source is None:
+        firsts = _first_holders(objects)
+    else:
+        maybe = with_json_body(id_source.where(may_supply_id(F.col("text"))))
+        firsts = _first_holders(maybe.where(F.col("kind") == OBJECT))
     df = df.join(firsts, "_id", "left")
     kept = ~F.col("supplied") | (
         F.col("__first") == F.struct("publish_time", "message_id")
@@ -92,12 +114,16 @@ def ingest(messages: DataFrame, path: str = "topic_messages") -> tuple[DataFrame
     ids.  Rejects: non-objects as MALFORMED_JSON and repeated supplied ids as
     CONSTRAINT_VIOLATION, in the reject layout of ``schemas``.
     """
-    return ingest_from_candidates(ingest_candidates(messages), path)
+    decoded = dedupe_deliveries(messages).withColumn("text", decode_utf8(F.col("data")))
+    return ingest_from_candidates(with_json_body(decoded), path, id_source=decoded)
 
 
-def ingest_from_candidates(cands: DataFrame, path: str = "topic_messages") -> tuple[DataFrame, DataFrame]:
-    """``ingest`` over the output of ``ingest_candidates`` (which a job may persist)."""
-    objs = assign_document_ids(cands.where(F.col("kind") == OBJECT))
+def ingest_from_candidates(
+    cands: DataFrame, path: str = "topic_messages", id_source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` over the output of ``ingest_candidates`` (which a job may
+    persist, in which case no ``id_source`` is needed)."""
+    objs = assign_document_ids(cands.where(F.col("kind") == OBJECT), id_source)
     docs = objs.where(F.col("kept")).select(
         "_id",
         "message_id",
@@ -145,8 +171,9 @@ def event_type_counts(messages: DataFrame) -> DataFrame:
 
 def assigned_ids(messages: DataFrame) -> DataFrame:
     """Per storable message: its document id, whether supplied, whether kept."""
-    objs = ingest_candidates(messages).where(F.col("kind") == OBJECT)
-    return assign_document_ids(objs).select("message_id", "_id", "supplied", "kept")
+    decoded = dedupe_deliveries(messages).withColumn("text", decode_utf8(F.col("data")))
+    objs = with_json_body(decoded).where(F.col("kind") == OBJECT)
+    return assign_document_ids(objs, decoded).select("message_id", "_id", "supplied", "kept")
 
 
 def _drift(x: Column, spec: schemas.Spec, path: str) -> Column:

@@ -85,3 +85,13 @@ def test_decode_replaces_invalid_utf8_like_python(spark, blobs):
         except UnicodeDecodeError:
             invalid = True
         assert r.r == invalid
+
+
+def test_may_supply_id_never_misses_an_id_member(spark):
+    from brandflow.operators.documents import may_supply_id
+
+    # made-up bodies naming _id plainly or through \u escapes
+    texts = ['{"_id":"a"}', '{"\\u005fid":"a"}', '{"_\\u0069d":1}', '{"_i\\u0064":1}', '{"\\u005Fid":2}', '{"x":1}']
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in df.select(may_supply_id(F.col("text"))).collect()]
+    assert got == [True, True, True, True, True, False]
