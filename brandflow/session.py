@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job needs: calendar days are UTC days, and a JSON
 # object may repeat a member name (the last one wins, as in the publish API).
@@ -45,6 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder and read back with its
+    lineage cut.
+
+    Used where a plan has several branches over an expensive input (the
+    parsed topic): without it each branch would scan and parse again.  The
+    files live in the shared checkpoint folder, so a lost executor costs a
+    re-read, not a re-parse.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
