@@ -14,7 +14,7 @@ from typing import Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandflow.functions.json import integer_at, members, string_at
+from brandflow.functions.json import computed_once, integer_at, members, string_at
 from brandflow.functions.text import decode_utf8
 
 TOMBSTONE = "tombstone"
@@ -24,12 +24,13 @@ TOMBSTONE = "tombstone"
 OP_RANK = {"r": 0, "c": 1, "u": 2, "d": 3}
 
 
-def document_key(ordering_key: Column) -> Column:
-    """The document id inside an ordering key ``{"id": "{\\"$oid\\": \\"…\\"}"}``:
-    the ``$oid`` when the id is extended JSON, else the id text itself."""
-    idtext = string_at(F.try_parse_json(ordering_key), "$.id")
-    oid = string_at(F.try_parse_json(idtext), "$['$oid']")
-    return F.coalesce(oid, idtext)
+def with_document_key(df: DataFrame, out: str = "_id") -> DataFrame:
+    """Add the document id inside the ordering key ``{"id": "{\\"$oid\\": \\"…\\"}"}``:
+    the ``$oid`` when the id is extended JSON, else the id text itself.  Each
+    of the two small texts is parsed once."""
+    df = df.withColumn("__key_id", computed_once(string_at(F.try_parse_json("ordering_key"), "$.id")))
+    oid = string_at(F.try_parse_json("__key_id"), "$['$oid']")
+    return df.withColumn(out, F.coalesce(oid, F.col("__key_id"))).drop("__key_id")
 
 
 def envelopes(changes: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def envelopes(changes: DataFrame) -> DataFrame:
     (empty bodies) have ``op`` = null and ``is_tombstone`` = true."""
     text = decode_utf8(F.col("data"))
     df = changes.withColumn("text", text).withColumn("is_tombstone", F.octet_length("data") == 0)
-    df = df.withColumn("env", F.when(~F.col("is_tombstone"), F.try_parse_json("text")))
+    df = df.withColumn("env", computed_once(F.when(~F.col("is_tombstone"), F.try_parse_json("text"))))
     env = F.col("env")
     return (
         df.withColumn("op", string_at(env, "$.op"))
@@ -64,10 +65,10 @@ def updated_map(updated_text: Column) -> Column:
 
 def parse_change_feed(changes: DataFrame) -> DataFrame:
     """One typed row per non-empty change message."""
-    env = envelopes(changes).where(~F.col("is_tombstone"))
+    env = with_document_key(envelopes(changes).where(~F.col("is_tombstone")))
     return env.select(
         "message_id",
-        document_key(F.col("ordering_key")).alias("_id"),
+        "_id",
         "op",
         "ts_ms",
         "change_us",
@@ -139,18 +140,19 @@ def field_change_frequency(changes: DataFrame) -> DataFrame:
     env = envelopes(ups.withColumn("publish_time", F.lit(None).cast("timestamp")).withColumn(
         "message_id", F.lit(None).cast("string")
     )).where(F.col("op") == "u")
-    updated = env.select(
-        "ordering_key",
-        F.explode(F.array_distinct(F.json_object_keys("updated_text"))).alias("field"),
-        F.lit("updated").alias("kind"),
-    )
-    removed = env.select(
-        "ordering_key",
-        F.explode(F.array_distinct("removed_fields")).alias("field"),
-        F.lit("removed").alias("kind"),
+    named = F.concat(
+        F.transform(
+            F.coalesce(F.array_distinct(F.json_object_keys("updated_text")), F.array().cast("array<string>")),
+            lambda f: F.struct(f.alias("field"), F.lit("updated").alias("kind")),
+        ),
+        F.transform(
+            F.coalesce(F.array_distinct("removed_fields"), F.array().cast("array<string>")),
+            lambda f: F.struct(f.alias("field"), F.lit("removed").alias("kind")),
+        ),
     )
     return (
-        updated.unionByName(removed)
+        env.select("ordering_key", F.explode(named).alias("n"))
+        .select("ordering_key", "n.field", "n.kind")
         .groupBy("field", "kind")
         .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("ordering_key").alias("documents"))
     )
@@ -201,8 +203,8 @@ def _op_rank(op: Column) -> Column:
 
 def replay_change_feed(changes: DataFrame) -> DataFrame:
     """The collection rebuilt from its changes: the final change per key decides."""
-    env = envelopes(changes).where(~F.col("is_tombstone") & F.col("op").isin(*OP_RANK))
-    last = env.groupBy(document_key(F.col("ordering_key")).alias("_id")).agg(
+    env = with_document_key(envelopes(changes).where(~F.col("is_tombstone") & F.col("op").isin(*OP_RANK)))
+    last = env.groupBy("_id").agg(
         F.max_by(
             F.struct("op", "after", "change_us"),
             F.struct("change_us", "ord", _op_rank(F.col("op"))),

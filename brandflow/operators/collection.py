@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.functions.json import (
+    computed_once,
     elements,
     is_array,
     is_object,
@@ -25,7 +26,7 @@ from brandflow.functions.json import (
     string_at,
 )
 from brandflow.functions.times import epoch_millis
-from brandflow.session import checkpoint_root
+from brandflow.session import checkpoint_root, materialized
 from brandflow.operators.messages import BRAND_ID, EVENT_ID, EVENT_TYPE
 
 # Removes JSON white space outside strings: a string token is kept as it is
@@ -143,20 +144,26 @@ def _pairs(documents: DataFrame) -> DataFrame:
 
 def _changes(pairs: DataFrame) -> DataFrame:
     """c / u / d rows with top-level updated and removed members."""
-    old_c, new_c = canonical(F.col("old_doc")), canonical(F.col("new_doc"))
+    # each side is parsed once; its canonical text and members come from that
+    pairs = pairs.withColumn("__ov", computed_once(F.try_parse_json("old_doc"))).withColumn(
+        "__nv", computed_once(F.try_parse_json("new_doc"))
+    )
+    old_c, new_c = F.to_json("__ov"), F.to_json("__nv")
     op = (
         F.when(F.col("old_doc").isNull(), F.lit("c"))
         .when(F.col("new_doc").isNull(), F.lit("d"))
         .when(~old_c.eqNullSafe(new_c), F.lit("u"))
     )
-    df = pairs.withColumn("op", op).where(F.col("op").isNotNull())
-    old_m = F.transform_values(members(F.try_parse_json("old_doc")), lambda k, v: F.to_json(v))
-    new_m = F.transform_values(members(F.try_parse_json("new_doc")), lambda k, v: F.to_json(v))
+    df = pairs.withColumn("op", computed_once(op)).where(F.col("op").isNotNull())
+    old_m = F.transform_values(members(F.col("__ov")), lambda k, v: F.to_json(v))
+    new_m = F.transform_values(members(F.col("__nv")), lambda k, v: F.to_json(v))
     is_u = F.col("op") == "u"
     updated = F.map_filter(new_m, lambda k, v: ~F.try_element_at(old_m, k).eqNullSafe(v))
     removed = F.array_sort(F.array_except(F.map_keys(old_m), F.map_keys(new_m)))
-    return df.withColumn("updated_fields", F.when(is_u, updated)).withColumn(
-        "removed_fields", F.when(is_u, removed)
+    return (
+        df.withColumn("updated_fields", F.when(is_u, updated))
+        .withColumn("removed_fields", F.when(is_u, removed))
+        .drop("__ov", "__nv")
     )
 
 
@@ -266,18 +273,39 @@ def deleted_documents(documents: DataFrame) -> DataFrame:
 
 def snapshot_summary(documents: DataFrame) -> DataFrame:
     """Per snapshot: documents, brands, inserts/deletes/updates against the
-    previous snapshot, and documents written by other writers."""
-    per = documents.groupBy("snapshot").agg(
+    previous snapshot, and documents written by other writers.
+
+    Each document is parsed once, into its canonical text and brand id; the
+    per-snapshot counts and the comparison of consecutive snapshots both read
+    that checkpointed projection.
+    """
+    parsed = documents.select(
+        "_id", "snapshot", "message_id", computed_once(F.try_parse_json("document")).alias("v")
+    )
+    docs = materialized(
+        parsed.select(
+            "_id",
+            "snapshot",
+            F.to_json("v").alias("canon"),
+            string_at(F.col("v"), BRAND_ID).alias("brand_id"),
+            F.col("message_id").isNull().alias("no_message"),
+        )
+    )
+    per = docs.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.count_distinct(string_at(F.try_parse_json("document"), BRAND_ID)).alias("brands"),
-        F.count_if(F.col("message_id").isNull()).alias("without_message"),
+        F.count_distinct("brand_id").alias("brands"),
+        F.count_if("no_message").alias("without_message"),
     )
-    ch = _changes(_pairs(documents)).groupBy("snapshot").agg(
-        F.count_if(F.col("op") == "c").alias("inserted"),
-        F.count_if(F.col("op") == "d").alias("deleted"),
-        F.count_if(F.col("op") == "u").alias("updated"),
+    first = docs.agg(F.min("snapshot")).scalar()
+    cur = docs.select("_id", "snapshot", F.col("canon").alias("new_c"))
+    prev = docs.select("_id", (F.col("snapshot") + 1).alias("snapshot"), F.col("canon").alias("old_c"))
+    numbers = per.select("snapshot")
+    pairs = cur.join(prev, ["_id", "snapshot"], "full_outer").join(F.broadcast(numbers), "snapshot")
+    ch = pairs.where(F.col("snapshot") > first).groupBy("snapshot").agg(
+        F.count_if(F.col("old_c").isNull()).alias("inserted"),
+        F.count_if(F.col("new_c").isNull()).alias("deleted"),
+        F.count_if(F.col("old_c").isNotNull() & F.col("new_c").isNotNull() & (F.col("old_c") != F.col("new_c"))).alias("updated"),
     )
-    first = documents.agg(F.min("snapshot")).scalar()
     out = per.join(ch, "snapshot", "left")
     zero_if_later = lambda c: F.when(F.col("snapshot") != first, F.coalesce(F.col(c), F.lit(0)))
     return out.select(
