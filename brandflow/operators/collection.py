@@ -99,18 +99,20 @@ def documents_per_brand(documents: DataFrame) -> DataFrame:
     )
 
 
-def _without_id(document: Column) -> Column:
-    """Canonical text of a document with its top-level ``_id`` removed."""
-    m = members(F.try_parse_json(document))
-    return F.to_json(F.map_filter(m, lambda k, v: k != "_id"))
+def _without_id(v: Column) -> Column:
+    """Canonical text of a parsed document with its top-level ``_id`` removed."""
+    return F.to_json(F.map_filter(members(v), lambda k, x: k != "_id"))
 
 
 def duplicate_documents(documents: DataFrame, snapshot: Optional[int] = None) -> DataFrame:
     """Event ids stored in two or more documents of a snapshot."""
-    docs = snapshot_of(documents, snapshot).select(
+    parsed = snapshot_of(documents, snapshot).select(
+        "_id", computed_once(F.try_parse_json("document")).alias("v")
+    )
+    docs = parsed.select(
         "_id",
-        string_at(F.try_parse_json("document"), EVENT_ID).alias("event_id"),
-        _without_id(F.col("document")).alias("body"),
+        string_at(F.col("v"), EVENT_ID).alias("event_id"),
+        _without_id(F.col("v")).alias("body"),
     )
     return (
         docs.where(F.col("event_id").isNotNull())
