@@ -214,3 +214,27 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("messages"), F.min("publish_time").alias("first_seen"))
     )
+
+
+def supplied_id_conflicts(messages: DataFrame) -> DataFrame:
+    """Each storable message whose supplied ``_id`` was already taken by an
+    earlier message: the winner's message id and the seconds between them,
+    to audit producers that reuse ids."""
+    from brandflow.session import materialized
+
+    decoded = dedupe_deliveries(messages).withColumn("text", decode_utf8(F.col("data")))
+    objs = with_json_body(decoded).where(F.col("kind") == OBJECT)
+    ids = materialized(
+        assign_document_ids(objs, decoded)
+        .where(F.col("supplied"))
+        .select("_id", "message_id", "publish_time", "kept")
+    )
+    winners = ids.where(F.col("kept")).select(
+        "_id", F.col("message_id").alias("winner_id"), F.col("publish_time").alias("winner_published")
+    )
+    return ids.where(~F.col("kept")).join(winners, "_id").select(
+        "message_id",
+        "_id",
+        "winner_id",
+        ((F.unix_micros("publish_time") - F.unix_micros("winner_published")) / F.lit(1e6)).alias("gap_seconds"),
+    )

@@ -116,6 +116,10 @@ def assign_document_ids(spark, folder):
     return D.assigned_ids(topic(spark, folder))
 
 
+def supplied_id_conflicts(spark, folder):
+    return D.supplied_id_conflicts(topic(spark, folder))
+
+
 def schema_drift(spark, folder):
     return D.schema_drift(topic(spark, folder))
 

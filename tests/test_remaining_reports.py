@@ -219,3 +219,19 @@ def test_brand_field_timeline(spark, folder):
                 cur[2] += 1
     got = {(r.brand_id, r.field, R.micros(r.valid_from)): r.events for r in B.brand_field_timeline(topic(spark, folder)).collect()}
     assert got == {k: v[2] for k, v in expected.items()}
+
+
+def test_supplied_id_conflicts(spark, folder):
+    holders = defaultdict(list)
+    for mid, (r, doc) in R.objects(folder).items():
+        sid = doc.get("_id")
+        if isinstance(sid, str):
+            holders[sid].append((R.micros(r["publish_time"]), mid))
+    expected = {}
+    for sid, hs in holders.items():
+        hs.sort()
+        first_t, first_id = hs[0]
+        for t, mid in hs[1:]:
+            expected[mid] = (sid, first_id, (t - first_t) / 1e6)
+    got = {r.message_id: (r._id, r.winner_id, r.gap_seconds) for r in D.supplied_id_conflicts(topic(spark, folder)).collect()}
+    assert got == expected
