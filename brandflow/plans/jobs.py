@@ -185,9 +185,12 @@ def merge_into_collection(
 
 
 def export(spark: SparkSession, messages: DataFrame, table_path: str) -> DataFrame:
-    """Typed, accepted events as a table partitioned by event date."""
-    write_new(E.export_brand_table(messages), table_path, partition_by=["event_date"])
-    return spark.read.parquet(table_path)
+    """Typed, accepted events as a table partitioned by event date; read back
+    with the columns in their written order (a partition column would
+    otherwise come last)."""
+    rows = E.export_brand_table(messages)
+    write_new(rows, table_path, partition_by=["event_date"])
+    return spark.read.parquet(table_path).select(*rows.columns)
 
 
 def replay(spark: SparkSession, changes: DataFrame, table_path: str) -> DataFrame:
