@@ -14,6 +14,7 @@ from brandflow.llm.rule_lists import judge_by_rules
 from brandflow.llm.sharding import shard_by_size
 from brandflow.llm.source_mix import mix_sources
 from brandflow.llm.substring_dedup import remove_repeated_passages
+from brandflow.llm.suffix_dedup import remove_earlier_strings
 from brandflow.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -39,6 +40,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
+def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier one has."""
+    cleaned = remove_earlier_strings(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
