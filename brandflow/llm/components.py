@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while True:
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
-        level = materialized(
+        level = stored(
             both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("component"))
         )
         levels.append(level)
         a = level.select(F.col("node").alias("a"), F.col("component").alias("label_a"))
         b = level.select(F.col("node").alias("b"), F.col("component").alias("label_b"))
-        edges = materialized(
+        edges = stored(
             edges.join(a, "a")
             .join(b, "b")
             .where("label_a <> label_b")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from brandflow.llm import text_arrays as T
 from brandflow.llm.components import connected_components
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 SHINGLE = 5
 BANDS, BAND_BINS = 48, 8
@@ -130,9 +130,9 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = keys.join(shared, "bucket")
     spread = members.groupBy("node").agg(F.sum("members").alias("spread"))
-    members = materialized(members.drop("members").join(spread, "node").withColumn("component", F.col("node")))
+    members = stored(members.drop("members").join(spread, "node").withColumn("component", F.col("node")))
     texts = docs.join(members.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
-    sets = materialized(texts.select("doc_id", "text").mapInArrow(_sets, "node long, shingles binary"))
+    sets = stored(texts.select("doc_id", "text").mapInArrow(_sets, "node long, shingles binary"))
     links = compared = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     member = F.struct("node", "n_shingles", "component")
     by_spread = F.struct("spread", -F.col("node"))
@@ -141,7 +141,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         stars = members.groupBy("bucket").agg(
             F.array(*centres).alias("centres"), F.min("component").alias("least"), F.max("component").alias("most")
         )
-        members = materialized(members.join(stars.where("least <> most").drop("least", "most"), "bucket"))
+        members = stored(members.join(stars.where("least <> most").drop("least", "most"), "bucket"))
         pairs = (
             members.withColumn("centre", F.explode("centres"))
             .where("component <> centre.component")
@@ -149,12 +149,12 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
         )
-        pairs = materialized(pairs.join(compared, ["a", "b"], "left_anti"))
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
         compared = compared.union(pairs)
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        found = materialized(found.mapInArrow(_confirmed(percent), "a long, b long"))
+        found = stored(found.mapInArrow(_confirmed(percent), "a long, b long"))
         if found.isEmpty():
             return links
         links = links.union(found)
@@ -181,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, doc_id: str = "doc
     their names.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = materialized(
+    signed = stored(
         docs.mapInArrow(_signatures, "doc_id long, n_shingles long, sum_1 long, sum_2 long, bands array<long>")
     )
     same_set = ["n_shingles", "sum_1", "sum_2"]
@@ -201,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, doc_id: str = "doc
         .where("a <> b")
         .select("a", "b")
     )
-    links = materialized(_links(heads, docs, percent).union(repeated_ids))
+    links = stored(_links(heads, docs, percent).union(repeated_ids))
     if not links.isEmpty():
         members = members.join(connected_components(links), "node", "left")
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.llm.text_statistics import RATIOS, ratio, text_statistics
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 FEATURES = ["log_words", *RATIOS]
 N_WAVES = 256
@@ -148,7 +148,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     empty one get a score like any other.  Rows without an id are scored, not
     learnt from.  Repeated labels count as often as they occur.
     """
-    features = materialized(quality_features(docs))
+    features = stored(quality_features(docs))
     known = labels.select(F.col("doc_id"), F.col("quality").cast("int").alias("quality"))
     model = fit_quality(features.join(known.where(~held_out()), "doc_id"))
     if carry:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.llm.text_statistics import RATIOS, ratio, text_statistics
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 MAX_LABELLED = 50_000
 N_THRESHOLDS = 32
@@ -119,7 +119,7 @@ def judge_by_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     without bad ones, the list is empty.  Rows without an id are judged, not
     learnt from.
     """
-    counted = materialized(text_statistics(docs))
+    counted = stored(text_statistics(docs))
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     sample = (
         counted.join(known, "doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.llm.running import running_total
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 16
@@ -62,7 +62,7 @@ def shard_by_size(docs: DataFrame, n_shards: int = 24, doc_id: str = "doc_id", t
     either way.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = materialized(
+    rows = stored(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             (F.octet_length(body) + OVERHEAD_BYTES).cast("long").alias("size"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.llm.running import running_total
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 BLOCK_WORDS = 512
 LEAST_BLOCKS = 256
@@ -112,7 +112,7 @@ def mix_sources(
         F.xxhash64(F.col(doc_id), F.lit(3)).alias("shuffled"),
         F.xxhash64(F.col(text)).alias("text_key"),
     )
-    rows = materialized(rows)
+    rows = stored(rows)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sizes = sorted(sizes, key=lambda row: (row["source"] is None, row["source"] or ""))
     sources = [Source(row["source"], weights[i % len(weights)], row["size"]) for i, row in enumerate(sizes)]
@@ -124,7 +124,7 @@ def mix_sources(
     rows = rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
     rows = rows.withColumn("part", F.shiftright("shuffled", 52))
     rows = running_total(rows, ["number"], "part", ["shuffled", "doc_id", "text_key", "size"], F.col("size"), "start")
-    rows = materialized(rows.drop("part", "shuffled", "text_key"))
+    rows = stored(rows.drop("part", "shuffled", "text_key"))
     end = F.col("start") + F.col("size")
     pieces = rows.where("size > 0").select(
         "number",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from brandflow.llm import count_min
 from brandflow.llm import text_arrays as T
 from brandflow.llm.substring_dedup import LAST
-from brandflow.session import materialized
+from brandflow.llm.stored import stored
 
 LENGTH = 50
 PART = 25
@@ -149,7 +149,7 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 columns = [filed.view(np.int64), run.view(np.int64), keys[row + owner]]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["filed", "run", "key"])
 
-    groups = materialized(
+    groups = stored(
         texts.mapInArrow(runs, "filed long, run long, key long")
         .groupBy("filed")
         .agg(F.min("run").alias("run"), F.max("run").alias("other"), F.min("key").alias("key"))
