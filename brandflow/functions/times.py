@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # not match.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 # Epoch seconds of 0001-01-01T00:00:00Z and of 10000-01-01T00:00:00Z.

@@ -336,12 +336,12 @@ def _children(path: Column, v: Column) -> Column:
     return F.when(is_object(v), from_object).when(is_array(v), from_array)
 
 
-def field_paths(documents: DataFrame, max_depth: int = 64) -> DataFrame:
+def field_paths(documents: DataFrame) -> DataFrame:
     """Every distinct (document, path, JSON type) of the given documents.
 
     The walk goes down one nesting level per step, exploding objects and
     arrays in one pass, and stops at the first level with no containers left
-    (one small emptiness check per level) or at ``max_depth``.  Each level is
+    (one small emptiness check per level), however deep.  Each level is
     checkpointed to the session's checkpoint folder, so a step reads only the
     level before it and a lost executor never forces a replay from the top.
     """
@@ -350,7 +350,7 @@ def field_paths(documents: DataFrame, max_depth: int = 64) -> DataFrame:
         "_id", F.lit("").alias("path"), F.try_parse_json("document").alias("v")
     ).where(is_object(F.col("v")))
     found = []
-    for _ in range(max_depth):
+    while True:
         kids = (
             level.select("_id", F.explode(_children(F.col("path"), F.col("v"))).alias("c"))
             .select("_id", "c.path", "c.v")

@@ -118,6 +118,23 @@ def ingest(messages: DataFrame, path: str = "topic_messages") -> tuple[DataFrame
     return ingest_from_candidates(with_json_body(decoded), path, id_source=decoded)
 
 
+def collision_rejects(objs: DataFrame, path: str = "topic_messages") -> DataFrame:
+    """Candidates whose ``_id`` an earlier message took, in the reject layout."""
+    return objs.select(
+        "message_id",
+        "data",
+        F.col("max_attempt").alias("attempt"),
+        F.lit(400).alias("status"),
+        error_struct(
+            F.lit("CONSTRAINT_VIOLATION"),
+            F.lit("Document _id is already taken by an earlier message"),
+            F.col("publish_time"),
+            path,
+            F.array(F.concat(F.lit("_id="), F.col("_id"))),
+        ).alias("error"),
+    )
+
+
 def ingest_from_candidates(
     cands: DataFrame, path: str = "topic_messages", id_source: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -144,20 +161,7 @@ def ingest_from_candidates(
             F.array(F.col("kind")),
         ).alias("error"),
     )
-    collided = objs.where(~F.col("kept")).select(
-        "message_id",
-        "data",
-        F.col("max_attempt").alias("attempt"),
-        F.lit(400).alias("status"),
-        error_struct(
-            F.lit("CONSTRAINT_VIOLATION"),
-            F.lit("Document _id is already taken by an earlier message"),
-            F.col("publish_time"),
-            path,
-            F.array(F.concat(F.lit("_id="), F.col("_id"))),
-        ).alias("error"),
-    )
-    return docs, malformed.unionByName(collided)
+    return docs, malformed.unionByName(collision_rejects(objs.where(~F.col("kept")), path))
 
 
 def ingest_documents(messages: DataFrame) -> DataFrame:

@@ -28,15 +28,21 @@ from brandflow.sources.versions import read_current, write_version
 _KEEP = StorageLevel.MEMORY_AND_DISK
 
 
-def _not_yet_written(spark: SparkSession, rows: DataFrame, path: str, key: str = "message_id") -> DataFrame:
-    """``rows`` whose ``key`` is not already in the table at ``path``, so that
-    rerunning a job over the same input appends nothing twice."""
+def _append_new(df: DataFrame, path: str, *key: str) -> None:
+    """Append the rows whose ``key`` (the message id, if none is named) the table
+    at ``path`` lacks, so that running a job again over the same input, whole or
+    after a failure between two outputs, adds nothing twice."""
+    append(_not_yet_written(df, path, *key), path)
+
+
+def _not_yet_written(df: DataFrame, path: str, *key: str) -> DataFrame:
+    key = list(key or ("message_id",))
     try:
-        spark.catalog.refreshByPath(path)
-        written = spark.read.parquet(path).select(key)
+        df.sparkSession.catalog.refreshByPath(path)
+        written = df.sparkSession.read.parquet(path).select(key)
     except AnalysisException:
-        return rows
-    return rows.join(written, key, "left_anti")
+        return df
+    return df.join(written, key, "left_anti").select(df.columns)
 
 
 def publish(
@@ -53,9 +59,9 @@ def publish(
     outcome = E.outcomes(requests, with_paths=True).persist(_KEEP)
     accepted = outcome.where(F.col("error_code").isNull())
     messages = E.to_messages(accepted, topic, source).drop("request_id")
-    append(_not_yet_written(spark, messages, topic_path), topic_path)
-    append(E.publish_rejects(outcome), rejects_path)
-    append(E.publish_results(outcome, topic), receipts_path)
+    _append_new(messages, topic_path)
+    _append_new(E.publish_rejects(outcome), rejects_path)
+    _append_new(E.publish_results(outcome, topic), receipts_path, "request_id")
     outcome.unpersist()
     return spark.read.parquet(receipts_path)
 
@@ -67,9 +73,12 @@ def ingest(
     documents.  Messages already in the collection are not stored again."""
     cands = D.ingest_candidates(messages).persist(_KEEP)
     docs, rejects = D.ingest_from_candidates(cands)
-    docs = _not_yet_written(spark, docs, collection_path)
-    append(docs.withColumn("inserted_at", F.current_timestamp()), collection_path)
-    append(rejects, rejects_path)
+    docs = _not_yet_written(docs, collection_path)
+    free = _not_yet_written(docs, collection_path, "_id")
+    taken = docs.join(free, "message_id", "left_anti").select("message_id", "_id")
+    taken = D.collision_rejects(cands.join(taken, "message_id"))
+    _append_new(rejects.union(taken), rejects_path)
+    append(free.withColumn("inserted_at", F.current_timestamp()), collection_path)
     cands.unpersist()
     return spark.read.parquet(collection_path).drop("inserted_at")
 
@@ -87,10 +96,9 @@ def publish_and_ingest(
     outcome = E.outcomes(requests, with_paths=True).persist(_KEEP)
     accepted = outcome.where(F.col("error_code").isNull())
     published = E.to_messages(accepted, topic, source)
-    append(published.drop("request_id"), topic_path)
-    append(E.publish_rejects(outcome), rejects_path)
+    _append_new(published.drop("request_id"), topic_path)
+    _append_new(E.publish_rejects(outcome), rejects_path)
     ids = published.select("request_id", "message_id")
-    outcome.unpersist()
     stored = ingest(spark, spark.read.parquet(topic_path), collection_path, rejects_path)
     return stored.join(ids, "message_id").select(
         "request_id", "message_id", "_id", "event_type", F.col("raw").alias("document")
@@ -112,10 +120,10 @@ def consume(
         "message_id", "attempt", "ack", F.when(F.col("ack"), F.col("text")).alias("payload")
     )
     for name, path in listener_paths.items():
-        append(K.fan_out(feed, [name]), path)
-    append(K.nacked(checked), retry_path)
+        _append_new(K.fan_out(feed, [name]), path, "message_id", "attempt")
+    _append_new(K.nacked(checked), retry_path, "message_id", "attempt")
     if feed_path is not None:
-        append(feed, feed_path)
+        _append_new(feed, feed_path, "message_id", "attempt")
         checked.unpersist()
         return spark.read.parquet(feed_path)
     checked.unpersist()
@@ -127,7 +135,7 @@ def redeliver(
 ) -> DataFrame:
     """Offer nacked messages again up to ``max_attempts``; each offer is appended."""
     summary, retries = K.redeliver_nacks(deliveries, max_attempts)
-    append(retries, retry_path)
+    _append_new(retries, retry_path, "message_id", "attempt")
     return summary
 
 
@@ -136,19 +144,14 @@ def dead_letter(
 ) -> DataFrame:
     """Append newly exhausted messages to the dead-letter table, each id once."""
     dead = K.dead_letter(deliveries, max_attempts)
-    try:
-        already = spark.read.parquet(dead_letter_path).select("message_id")
-        dead = dead.join(already, "message_id", "left_anti")
-    except AnalysisException:
-        pass
-    append(dead, dead_letter_path)
+    _append_new(dead, dead_letter_path)
     return spark.read.parquet(dead_letter_path)
 
 
 def relay(spark: SparkSession, messages: DataFrame, outbound_path: str, fn=None) -> DataFrame:
     """Transform each distinct message body and republish it without attributes."""
     relayed = K.relay_uppercase(messages) if fn is None else K.map_payload(messages, fn)
-    append(K.to_outbound(relayed), outbound_path)
+    _append_new(K.to_outbound(relayed), outbound_path)
     out = spark.read.parquet(outbound_path)
     return out.select("source_message_id", F.decode("data", "UTF-8").alias("body"))
 
@@ -164,9 +167,9 @@ def capture(
     """Snapshots to change events, appended to the change topic as JSON
     messages; the change rows themselves go to ``<change_topic_path>_changes``."""
     changes = C.capture_changes(documents, prefix, database, collection).persist(_KEEP)
-    append(C.change_messages(changes), change_topic_path)
+    _append_new(C.change_messages(changes), change_topic_path)
     rows_path = f"{change_topic_path.rstrip('/')}_changes"
-    append(changes.select(*C.CHANGE_COLUMNS), rows_path)
+    _append_new(changes.select(*C.CHANGE_COLUMNS), rows_path, "_id", "snapshot", "op")
     changes.unpersist()
     return spark.read.parquet(rows_path)
 

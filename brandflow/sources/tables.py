@@ -52,42 +52,22 @@ def read_change_topic(spark: SparkSession, path: str, fmt: str = "parquet", **op
     return read_table(spark, path, schemas.CHANGE_MESSAGE, fmt, **options)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread the rows of a small batch input over all cores before CPU-heavy
-    per-row work.
-
-    An input read as fewer partitions than the cluster has cores (a single
-    Parquet row group, say) would otherwise run that work in a few tasks.
-    Inputs that already have enough partitions, and streams, are returned
-    unchanged, so large inputs never pay for an extra shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: StructType,
-    glob: Optional[str] = None,
     files_per_trigger: Optional[int] = None,
     fmt: str = "parquet",
     **options,
 ) -> DataFrame:
-    """A table folder read as a stream of newly arriving files.
+    """A table read as a stream of newly arriving files.
 
-    ``glob`` picks the files of one table when several share a folder.
+    ``path`` may be a pattern, and what it matches files or folders of files.
     """
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, **options) -> None:

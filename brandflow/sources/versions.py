@@ -1,9 +1,10 @@
 """Versioned tables: each write adds a whole new version, readers see the newest.
 
-A version is a partition ``version=<n>`` of one Parquet folder.  Spark's file
-committer publishes a version's files only when the write job commits, so a
-reader never sees half a version, and older versions stay for audit and
-rollback.  Rewriting the same input gives a new version equal to the last.
+Version ``n`` is the folder ``version=<n>`` of the table.  It counts only once
+its number stands in the table's ``_published`` folder, which is written last:
+readers never see half a version, an empty one is a version like any other, and
+of two writers that take the same number the second fails.  Older versions stay
+for audit and rollback.
 """
 
 from __future__ import annotations
@@ -12,34 +13,37 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "version"
+
+def _version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={version}"
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
-    """Highest committed version number under ``path``; 0 when there is none."""
+    """Highest published version number under ``path``; 0 when there is none."""
+    published = f"{path.rstrip('/')}/_published"
     try:
-        spark.catalog.refreshByPath(path)
-        row = spark.read.parquet(path).agg(F.max(VERSION)).first()
+        spark.catalog.refreshByPath(published)
+        return spark.read.parquet(published).agg(F.max("version")).first()[0] or 0
     except AnalysisException:
         return 0
-    return int(row[0]) if row and row[0] is not None else 0
 
 
 def write_version(df: DataFrame, path: str) -> int:
-    """Append ``df`` as the next version of the table at ``path``; returns its number."""
-    version = latest_version(df.sparkSession, path) + 1
-    (
-        df.withColumn(VERSION, F.lit(version))
-        .write.mode("append")
-        .partitionBy(VERSION)
-        .parquet(path)
+    """Write ``df`` as the next version of the table at ``path``; returns its number.
+
+    A version that was begun and never published keeps its number; publish or
+    remove it before writing the next.
+    """
+    spark = df.sparkSession
+    version = latest_version(spark, path) + 1
+    df.write.mode("errorifexists").parquet(_version_path(path, version))
+    spark.range(version, version + 1, 1, 1).withColumnRenamed("id", "version").write.mode("append").parquet(
+        f"{path.rstrip('/')}/_published"
     )
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the table at ``path``, without the version column."""
-    spark.catalog.refreshByPath(path)
-    df = spark.read.parquet(path)
-    newest = df.agg(F.max(VERSION)).scalar()
-    return df.where(F.col(VERSION) == newest).drop(VERSION)
+    """The newest published version of the table at ``path``."""
+    current = _version_path(path, latest_version(spark, path))
+    return spark.read.option("basePath", current).parquet(current)

@@ -393,9 +393,13 @@ def hourly_event_counts_stream(
     out_path: str,
     checkpoint: str,
     lateness: str = "2 hours",
+    ahead: str = "1 day",
 ) -> DataFrame:
     """Events and distinct brands per event-time hour and event type.
 
+    Events dated more than ``ahead`` after they were published are left out:
+    one faulty producer must not move the watermark past everybody's events.
+
     With a watermark ``lateness`` behind the newest event time, each hour is
     emitted once when it closes and its state is then dropped; events later
     than that are left out (the batch report counts them).  Distinct brands
@@ -405,7 +409,9 @@ def hourly_event_counts_stream(
     configure(spark)
     use_rocksdb_state(spark)
     objs = with_event_members(with_body(messages)).where(
-        (F.col("kind") == OBJECT) & F.col("event_time").isNotNull()
+        (F.col("kind") == OBJECT)
+        & F.col("event_time").isNotNull()
+        & (F.col("event_time") <= F.col("publish_time") + F.expr(f"interval {ahead}"))
     )
     per_brand = (
         objs.withWatermark("event_time", lateness)

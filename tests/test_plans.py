@@ -25,17 +25,7 @@ def test_publish_and_consume_do_not_shuffle_by_key(spark, small):
     requests = read_requests(spark, table_path(small, "publish_requests"))
     topic = read_topic(spark, table_path(small, "topic_messages"))
     for p in (plan(E.publish_results(E.outcomes(requests), "t")), plan(K.consume_feed(topic))):
-        # a small input is only spread round robin over the cores
-        assert "hashpartitioning" not in p
-        assert p.count("Exchange") == p.count("RoundRobinPartitioning")
-
-
-def test_large_inputs_are_not_respread(spark, small):
-    from brandflow.sources.tables import spread_small_input
-
-    topic = read_topic(spark, table_path(small, "topic_messages"))
-    wide = topic.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(wide) is wide
+        assert "Exchange" not in p
 
 
 def test_since_filter_and_pruning_reach_the_scan(spark, small):

@@ -55,7 +55,7 @@ def _two_rounds(folder, table, scratch, parts, run):
 
 
 def _topic_stream(spark, live):
-    return read_stream(spark, live, schemas.MESSAGE, "topic_messages*.parquet", 1)
+    return read_stream(spark, f"{live}/topic_messages*.parquet", schemas.MESSAGE, 1)
 
 
 def test_ingest_stream_equals_batch(spark, odd, scratch):
@@ -106,7 +106,7 @@ def test_capture_stream_equals_batch(spark, small, scratch):
     out = os.path.join(scratch, "out")
 
     def run(live):
-        stream = read_stream(spark, live, schemas.SNAPSHOT_DOCUMENT, "brand_documents*.parquet", 1)
+        stream = read_stream(spark, f"{live}/brand_documents*.parquet", schemas.SNAPSHOT_DOCUMENT, 1)
         return SJ.capture_stream(
             spark, stream, f"{out}/ch", f"{out}/t", f"{out}/st", f"{out}/ck", "cdc", "catalog", "brands"
         )
@@ -144,7 +144,7 @@ def test_publish_stream_equals_batch(spark, odd, scratch):
     out = os.path.join(scratch, "out")
 
     def run(live):
-        stream = read_stream(spark, live, schemas.REQUEST, "publish_requests*.parquet", 1)
+        stream = read_stream(spark, f"{live}/publish_requests*.parquet", schemas.REQUEST, 1)
         return SJ.publish_stream(spark, stream, f"{out}/t", f"{out}/r", f"{out}/rc", f"{out}/ck")
 
     streamed = _two_rounds(odd, "publish_requests", scratch, 4, run)
@@ -259,7 +259,7 @@ def test_hourly_stream_counts_brands_exactly(spark, odd, scratch):
 
 def test_capture_can_run_continuously(spark, small, scratch):
     out = os.path.join(scratch, "out")
-    stream = read_stream(spark, os.path.dirname(table_path(small, "brand_documents")), schemas.SNAPSHOT_DOCUMENT, "brand_documents*.parquet")
+    stream = read_stream(spark, f"{small}/brand_documents*.parquet", schemas.SNAPSHOT_DOCUMENT)
     query = SJ.capture_stream(
         spark, stream, f"{out}/ch", f"{out}/t", f"{out}/st", f"{out}/ck", "cdc", "catalog", "brands", poll_every="1 second"
     )
