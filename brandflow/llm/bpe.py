@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 WORDS_PER_QUERY = 20_000
 MOST_KNOWN = 2_000_000
+BLOCK_BYTES = 3 << 19
 
 # ``top`` is the best (rank, position) of a word's last step as one number; it is
 # null in the step that finds no pair to merge.
@@ -77,7 +78,7 @@ class Encoder:
         self.ranks = found
         self.bytes = np.array([found[bytes([x])] for x in range(256)], np.int32)
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         tables = {
             "merges": pa.table({"pair": [m[0] for m in merges], "merged": pa.array([m[1] for m in merges], pa.int32())}),
             "vocabulary": pa.table({"token": pa.array(found.values(), pa.int32()), "hex": [x.hex() for x in found]}),
@@ -88,7 +89,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
+        self.sorted, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.n_tokens = self.n_bytes = np.zeros(0, np.int64)
         self.tokens, self.decoded = np.zeros(0, np.int32), np.zeros(0, np.uint8)
 
@@ -120,17 +121,17 @@ class Encoder:
         owner = np.repeat(np.arange(len(split)), [len(parts) for parts in split])
         n_tokens = np.bincount(owner, [len(tokens) for tokens, _ in found], len(split)).astype(np.int64)
         n_bytes = np.bincount(owner, [len(decoded) for _, decoded in found], len(split)).astype(np.int64)
-        self.hashes = np.concatenate([self.hashes, hashes])
+        at = np.searchsorted(self.sorted, hashes)
+        self.order = np.insert(self.order, at, len(self.sorted) + np.arange(len(hashes)))
+        self.sorted = np.insert(self.sorted, at, hashes)
         self.n_tokens = np.concatenate([self.n_tokens, n_tokens])
         self.n_bytes = np.concatenate([self.n_bytes, n_bytes])
         self.tokens = np.concatenate([self.tokens, *[tokens for tokens, _ in found]])
         self.decoded = np.concatenate([self.decoded, np.frombuffer(b"".join(decoded for _, decoded in found), np.uint8)])
-        self.order = np.argsort(self.hashes)
-        self.sorted = self.hashes[self.order]
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each known stretch; those unknown get -1."""
-        if not len(self.hashes):
+        if not len(self.sorted):
             return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
         return np.where(self.sorted[at] == hashes, self.order[at], -1)
@@ -170,7 +171,7 @@ def _encode(encoder: Encoder, data: np.ndarray, offsets: np.ndarray) -> tuple[pa
     distinct, at, number = np.unique(hashes, return_index=True, return_inverse=True)
     new = encoder.find(distinct) < 0
     if new.any():
-        if len(encoder.hashes) > MOST_KNOWN:
+        if len(encoder.sorted) > MOST_KNOWN:
             encoder.forget()
             new[:] = True
         encoder.learn(distinct[new], [data[begins[i] : ends[i]].tobytes() for i in at[new]])
@@ -203,7 +204,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", carry: tu
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for batch in batches:
-            for row, data, offsets in T.text_blocks(batch.column(0), 8 * T.BLOCK_BYTES):
+            for row, data, offsets in T.text_blocks(batch.column(0), BLOCK_BYTES):
                 columns = _encode(encoder, data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(row, len(offsets) - 1), *columns], ["row", "tokens", "decoded"]
