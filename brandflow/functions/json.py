@@ -167,6 +167,83 @@ def members(x: Column) -> Column:
     return F.when(~F.is_variant_null(x), F.try_variant_get(x, "$", "map<string,variant>"))
 
 
+# A string token, kept as it is (group 1), or white space between tokens.
+_OUTSIDE_STRINGS_WS = r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++'
+# A number token (group 2) after any text without one (group 1).
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|(-?[0-9][0-9.eE+-]*+)'
+
+
+def compact_json_text(text: Column) -> Column:
+    """The same JSON text without white space between tokens; member order,
+    number spelling and string contents are untouched."""
+    return F.regexp_replace(text, _OUTSIDE_STRINGS_WS, "$1")
+
+
+def numbers_as_strings(text: Column) -> Column:
+    """The JSON text with every number in quotes, so that readers keep its spelling."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
+def _plain_number(token: Column) -> Column:
+    """One spelling for each value: ``1e2``, ``100.0`` and ``100`` are all ``100``."""
+    whole = F.regexp_extract(token, r"^-?([0-9]+)", 1)
+    fraction = F.regexp_extract(token, r"\.([0-9]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(token, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"^0+|0+\z", "")
+    trailing = F.length(F.regexp_extract(F.concat(whole, fraction), r"0*\z", 0))
+    power = exponent - F.length(fraction) + trailing
+    sign = F.when(token.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    plain = F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits, F.lit("e"), power.cast("string")))
+    return plain
+
+
+def value_text(json: Column) -> Column:
+    """A text that is equal for equal JSON values; ``json`` must come from ``to_json``
+    of a VARIANT, which sorts members.  Numbers are compared by value."""
+    numbers = F.filter(F.regexp_extract_all(json, F.lit(_STRING_OR_NUMBER), F.lit(1)), lambda t: t != "")
+    shape = F.regexp_replace(json, _NEXT_NUMBER, "$1#")
+    return F.concat(shape, F.array_join(F.transform(numbers, _plain_number), ","))
+
+
+def same_value(a: Column, b: Column) -> Column:
+    """Whether two ``to_json`` texts hold the same value; nulls equal only each other."""
+    return a.eqNullSafe(b) | F.coalesce(value_text(a) == value_text(b), F.lit(False))
+
+
+def last_value(sent: Column, key: Column) -> Column:
+    """The value of ``key`` in a map that may repeat it: the last one counts."""
+    place = F.array_position(F.reverse(F.map_keys(sent)), key).cast("int")
+    return F.when(place > 0, F.element_at(F.map_values(sent), -place))
+
+
+def with_member_texts(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the top-level members of the JSON object in ``text`` as a map to
+    their values as compact JSON, with numbers and nested members as they were sent."""
+    as_sent = "map<string,string>"
+    df = (
+        df.withColumn("__doc", computed_once(F.try_parse_json(text)))
+        .withColumn("__nested", computed_once(F.from_json(text, as_sent)))
+        .withColumn("__scalars", computed_once(F.from_json(numbers_as_strings(F.col(text)), as_sent)))
+    )
+
+    def spelt(key: Column, value: Column) -> Column:
+        json = F.to_json(value)
+        nested = compact_json_text(last_value(F.col("__nested"), key))
+        number = last_value(F.col("__scalars"), key)
+        return F.when(json.rlike(r"^[\[{]"), nested).when(json.rlike("^[-0-9]"), number).otherwise(json)
+
+    texts = F.transform_values(members(F.col("__doc")), spelt)
+    return df.withColumn(out, computed_once(texts)).drop("__doc", "__nested", "__scalars")
+
+
+def object_text(values: Column) -> Column:
+    """A map from names to JSON texts as the text of one JSON object."""
+    name = lambda key: F.regexp_extract(F.to_json(F.array(key)), r"(?s)^\[(.*)\]\z", 1)
+    parts = F.transform(F.map_entries(values), lambda e: F.concat(name(e["key"]), F.lit(":"), e["value"]))
+    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
+
+
 def object_keys_in_order(text: Column) -> Column:
     """Distinct top-level member names of a JSON object text, first appearance first."""
     return F.array_distinct(F.json_object_keys(text))

@@ -14,7 +14,7 @@ from typing import Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandflow.functions.json import computed_once, integer_at, members, string_at
+from brandflow.functions.json import computed_once, integer_at, members, string_at, with_member_texts
 from brandflow.functions.text import decode_utf8
 
 TOMBSTONE = "tombstone"
@@ -58,14 +58,10 @@ def envelopes(changes: DataFrame) -> DataFrame:
     )
 
 
-def updated_map(updated_text: Column) -> Column:
-    """``updatedFields`` text as a map from dotted path to compact JSON value."""
-    return F.transform_values(members(F.try_parse_json(updated_text)), lambda k, v: F.to_json(v))
-
-
 def parse_change_feed(changes: DataFrame) -> DataFrame:
     """One typed row per non-empty change message."""
     env = with_document_key(envelopes(changes).where(~F.col("is_tombstone")))
+    env = with_member_texts(env, "updated_text", "updated_fields")
     return env.select(
         "message_id",
         "_id",
@@ -73,7 +69,7 @@ def parse_change_feed(changes: DataFrame) -> DataFrame:
         "ts_ms",
         "change_us",
         "after",
-        updated_map(F.col("updated_text")).alias("updated_fields"),
+        "updated_fields",
         "removed_fields",
         F.coalesce(F.col("is_snapshot"), F.lit(False)).alias("is_snapshot"),
         "publish_time",

@@ -5,7 +5,7 @@ Snapshots are compared by ``_id`` with equi-joins between snapshot ``s`` and
 snapshot ``s - 1`` (the earlier side shifted by one), so all consecutive
 pairs are diffed in one shuffle.  Documents are compared as JSON values:
 both sides are parsed to VARIANT and rendered with ``to_json``, which sorts
-members and normalises white space and number spelling.
+members and drops white space; numbers are compared by value.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandflow.functions.json import (
+    compact_json_text,
     computed_once,
     elements,
     is_array,
@@ -23,31 +24,19 @@ from brandflow.functions.json import (
     json_type,
     members,
     object_keys_in_order,
+    object_text,
+    same_value,
     string_at,
+    value_text,
+    with_member_texts,
 )
 from brandflow.functions.times import epoch_millis
 from brandflow.session import checkpoint_root, materialized
 from brandflow.operators.messages import BRAND_ID, EVENT_ID, EVENT_TYPE
 
-# Removes JSON white space outside strings: a string token is kept as it is
-# (group 1), any run of white space elsewhere is dropped.
-_OUTSIDE_STRINGS_WS = r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++'
-
 _HEX_ID = "^[0-9a-fA-F]{24}$"
 
 
-def compact_json_text(text: Column) -> Column:
-    """The same JSON text without white space between tokens; member order,
-    number spelling and string contents are untouched."""
-    return F.regexp_replace(text, _OUTSIDE_STRINGS_WS, "$1")
-
-
-def canonical(document: Column) -> Column:
-    """A JSON value's canonical text: members sorted, white space and number
-    spelling normalised.  Equal canonical texts mean equal JSON values."""
-    return F.to_json(F.try_parse_json(document))
-
-
 def snapshot_of(documents: DataFrame, snapshot: Optional[int]) -> DataFrame:
     """Documents of one snapshot; the highest one when ``snapshot`` is None."""
     if snapshot is None:
@@ -100,8 +89,8 @@ def documents_per_brand(documents: DataFrame) -> DataFrame:
 
 
 def _without_id(v: Column) -> Column:
-    """Canonical text of a parsed document with its top-level ``_id`` removed."""
-    return F.to_json(F.map_filter(members(v), lambda k, x: k != "_id"))
+    """A text of a parsed document without its top-level ``_id``, equal for equal values."""
+    return value_text(F.to_json(F.map_filter(members(v), lambda k, x: k != "_id")))
 
 
 def duplicate_documents(documents: DataFrame, snapshot: Optional[int] = None) -> DataFrame:
@@ -154,18 +143,21 @@ def _changes(pairs: DataFrame) -> DataFrame:
     op = (
         F.when(F.col("old_doc").isNull(), F.lit("c"))
         .when(F.col("new_doc").isNull(), F.lit("d"))
-        .when(~old_c.eqNullSafe(new_c), F.lit("u"))
+        .when(~same_value(old_c, new_c), F.lit("u"))
     )
     df = pairs.withColumn("op", computed_once(op)).where(F.col("op").isNotNull())
     old_m = F.transform_values(members(F.col("__ov")), lambda k, v: F.to_json(v))
     new_m = F.transform_values(members(F.col("__nv")), lambda k, v: F.to_json(v))
     is_u = F.col("op") == "u"
-    updated = F.map_filter(new_m, lambda k, v: ~F.try_element_at(old_m, k).eqNullSafe(v))
+    changed = F.map_keys(F.map_filter(new_m, lambda k, v: ~same_value(F.try_element_at(old_m, k), v)))
+    df = df.withColumn("__changed", computed_once(F.when(is_u, changed)))
+    df = with_member_texts(df.withColumn("__text", F.when(is_u, F.col("new_doc"))), "__text", "__spelt")
+    updated = F.map_filter("__spelt", lambda k, v: F.array_contains("__changed", k))
     removed = F.array_sort(F.array_except(F.map_keys(old_m), F.map_keys(new_m)))
     return (
         df.withColumn("updated_fields", F.when(is_u, updated))
         .withColumn("removed_fields", F.when(is_u, removed))
-        .drop("__ov", "__nv")
+        .drop("__ov", "__nv", "__changed", "__text", "__spelt")
     )
 
 
@@ -180,22 +172,26 @@ def topic_name(prefix: str, database: str, collection: str) -> str:
     return ".".join([prefix, database, collection])
 
 
+def change_key(document_id: Column) -> Column:
+    """The key of a document's change messages: generated ids as extended JSON."""
+    return F.when(
+        document_id.rlike(_HEX_ID),
+        F.concat(F.lit('{"id":"{\\"$oid\\": \\"'), document_id, F.lit('\\"}"}')),
+    ).otherwise(F.to_json(F.struct(document_id.alias("id"))))
+
+
 def snapshot_changes(
     documents: DataFrame, prefix: str, database: str, collection: str, snapshot: int = 1
 ) -> DataFrame:
     """One snapshot-read (``r``) change per document of a snapshot."""
     docs = documents.where(F.col("snapshot") == F.lit(snapshot))
-    key = F.when(
-        F.col("_id").rlike(_HEX_ID),
-        F.concat(F.lit('{"id":"{\\"$oid\\": \\"'), F.col("_id"), F.lit('\\"}"}')),
-    ).otherwise(F.to_json(F.struct(F.col("_id").alias("id"))))
     return docs.select(
         "_id",
         F.lit("r").alias("op"),
         F.col("document").alias("after"),
         epoch_millis(F.col("snapshot_at")).alias("ts_ms"),
         F.lit(topic_name(prefix, database, collection)).alias("topic"),
-        key.alias("key"),
+        change_key(F.col("_id")).alias("key"),
     )
 
 
@@ -230,9 +226,22 @@ def capture_changes(documents: DataFrame, prefix: str, database: str, collection
     return reads.unionByName(later)
 
 
-def change_messages(changes: DataFrame) -> DataFrame:
+def change_messages(changes: DataFrame, prefix: str, database: str, collection: str) -> DataFrame:
     """Change rows as messages for the change topic: a JSON envelope body, the
-    document key as ordering key and a message id stable across reruns."""
+    document key as ordering key and a message id stable across reruns.
+
+    ``source`` says where and when a change happened; its time and, at equal
+    times, its snapshot number (``ord``) order the changes of a document, so the
+    collection can be rebuilt from the messages in any order of arrival.
+    """
+    source = F.struct(
+        (F.col("ts_ms") * 1000).alias("ts_us"),
+        F.col("snapshot").alias("ord"),
+        F.lit(database).alias("db"),
+        F.lit(collection).alias("collection"),
+        F.lit(prefix).alias("name"),
+        F.when(F.col("op") == "r", F.lit("true")).otherwise(F.lit("false")).alias("snapshot"),
+    )
     envelope = F.to_json(
         F.struct(
             "op",
@@ -240,10 +249,11 @@ def change_messages(changes: DataFrame) -> DataFrame:
             F.when(
                 F.col("op") == "u",
                 F.struct(
-                    F.to_json("updated_fields").alias("updatedFields"),
+                    object_text(F.col("updated_fields")).alias("updatedFields"),
                     F.col("removed_fields").alias("removedFields"),
                 ),
             ).alias("updateDescription"),
+            source.alias("source"),
             "ts_ms",
             F.col("topic").alias("ns"),
         )
@@ -252,7 +262,7 @@ def change_messages(changes: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws(":", F.col("topic"), F.col("_id"), F.col("snapshot").cast("string"), F.col("op")), 256).alias(
             "message_id"
         ),
-        F.to_json(F.struct(F.col("_id").alias("id"))).alias("ordering_key"),
+        change_key(F.col("_id")).alias("ordering_key"),
         F.encode(envelope, "UTF-8").alias("data"),
         F.timestamp_millis(F.col("ts_ms")).alias("publish_time"),
         "topic",
@@ -288,7 +298,7 @@ def snapshot_summary(documents: DataFrame) -> DataFrame:
         parsed.select(
             "_id",
             "snapshot",
-            F.to_json("v").alias("canon"),
+            value_text(F.to_json("v")).alias("canon"),
             string_at(F.col("v"), BRAND_ID).alias("brand_id"),
             F.col("message_id").isNull().alias("no_message"),
         )

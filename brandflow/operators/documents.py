@@ -17,22 +17,25 @@ from brandflow.functions.json import (
     with_json_body,
 )
 from brandflow.functions.text import decode_utf8
-from brandflow.operators.messages import EVENT_TYPE, dedupe_deliveries, parsed_messages
+from brandflow.operators.messages import (
+    EVENT_TYPE,
+    dedupe_deliveries,
+    object_messages,
+    one_per_message,
+    parsed_deliveries,
+)
 
 
 def parse_documents(messages: DataFrame) -> DataFrame:
     """Per distinct message: whether the body is one JSON object, its top-level
     member names in first-appearance order, and whether any is unexpected."""
-    p = parsed_messages(messages)
+    p = parsed_deliveries(messages)
     is_obj = F.col("kind") == OBJECT
     names = F.when(is_obj, object_keys_in_order(F.col("text")))
     known = F.array(*[F.lit(m) for m in schemas.DOCUMENT_MEMBERS])
-    return p.select(
-        "message_id",
-        is_obj.alias("is_object"),
-        names.alias("members"),
-        F.when(is_obj, F.size(F.array_except(names, known)) > 0).alias("has_unknown"),
-    )
+    found = one_per_message(p.select("message_id", is_obj.alias("is_object"), names.alias("members")))
+    has_unknown = F.when(F.col("is_object"), F.size(F.array_except("members", known)) > 0)
+    return found.withColumn("has_unknown", has_unknown)
 
 
 def generated_id(message_id: Column) -> Column:
@@ -212,9 +215,9 @@ def drift_paths(doc: Column) -> Column:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Unknown member paths: how many messages carry each and when it was first seen."""
-    objs = parsed_messages(messages).where(F.col("kind") == OBJECT)
+    paths = object_messages(messages, paths=drift_paths(F.col("doc")))
     return (
-        objs.select("publish_time", F.explode(drift_paths(F.col("doc"))).alias("path"))
+        paths.select("publish_time", F.explode("paths").alias("path"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("messages"), F.min("publish_time").alias("first_seen"))
     )

@@ -1,10 +1,11 @@
 """Topic deliveries: de-duplication, decoding and the body gates.
 
 A subscription delivers a message once per attempt and sometimes twice for
-one attempt.  Every report about *messages* (not deliveries) first reduces
-the topic to one row per ``message_id``: that is a hash shuffle on a unique
-key, so no key is hot however skewed the brands are, and the per-message
-aggregates are combined map-side before the shuffle.
+one attempt.  Every report about *messages* (not deliveries) reduces the topic
+to one row per ``message_id``: that is a hash shuffle on a unique key, so no key
+is hot however skewed the brands are.  Deliveries are parsed where they are read
+and reduced afterwards, so only the columns that a report uses are shuffled,
+never the bodies (copies of a message are equal).
 """
 
 from __future__ import annotations
@@ -57,15 +58,30 @@ def with_body(df: DataFrame) -> DataFrame:
     return with_json_body(df.withColumn("text", decode_utf8(F.col("data"))))
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with decoded text, body kind and parsed document."""
-    return with_body(distinct_messages(messages))
+def parsed_deliveries(messages: DataFrame) -> DataFrame:
+    """Every delivery with decoded text, body kind and parsed document.  Select what
+    a report needs of it, then call ``one_per_message``."""
+    return with_body(messages.select("message_id", "data", "attributes", "publish_time"))
 
 
-def object_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages whose body is exactly one JSON object, with the usual
-    event members pulled out as exact strings (null when not strings)."""
-    return with_event_members(parsed_messages(messages).where(F.col("kind") == OBJECT))
+def one_per_message(deliveries: DataFrame) -> DataFrame:
+    return deliveries.dropDuplicates(["message_id"])
+
+
+def object_deliveries(messages: DataFrame) -> DataFrame:
+    """Deliveries whose body is exactly one JSON object, with the usual event
+    members pulled out as exact strings (null when not strings)."""
+    return with_event_members(parsed_deliveries(messages).where(F.col("kind") == OBJECT))
+
+
+def object_messages(messages: DataFrame, **more: Column) -> DataFrame:
+    """Distinct messages whose body is exactly one JSON object: ``message_id``,
+    ``publish_time``, ``brand_id``, ``event_type``, ``event_time`` and the columns
+    in ``more``, which may use the parsed document ``doc``."""
+    found = object_deliveries(messages).select(
+        "message_id", "publish_time", "brand_id", "event_type", "event_time", *[c.alias(name) for name, c in more.items()]
+    )
+    return one_per_message(found)
 
 
 def with_event_members(df: DataFrame, doc: str = "doc") -> DataFrame:
@@ -98,7 +114,8 @@ def publish_receipts(topic: DataFrame) -> DataFrame:
 
 def body_kinds(messages: DataFrame) -> DataFrame:
     """Distinct messages classified as empty, null, object, array, scalar or invalid."""
-    return parsed_messages(messages)
+    source = F.element_at("attributes", F.lit("source")).alias("source")
+    return one_per_message(parsed_deliveries(messages).select("message_id", "publish_time", "kind", source))
 
 
 def ingest_ok(kind: Column) -> Column:
@@ -125,8 +142,8 @@ def reject_summary(messages: DataFrame) -> DataFrame:
 
 def attribute_mismatch(messages: DataFrame) -> DataFrame:
     """Object messages whose eventType attribute is missing or differs from the body."""
-    objs = parsed_messages(messages).where(F.col("kind") == OBJECT)
-    return (
+    objs = parsed_deliveries(messages).where(F.col("kind") == OBJECT)
+    return one_per_message(
         objs.select(
             "message_id",
             F.element_at("attributes", F.lit("eventType")).alias("attr_type"),
@@ -150,12 +167,11 @@ def read_since(messages: DataFrame, since) -> DataFrame:
 
 def observe_ingest_counts(messages: DataFrame) -> DataFrame:
     """Per UTC publish day: deliveries read, distinct messages, stored and rejected."""
-    per_message = messages.groupBy("message_id").agg(
-        F.any_value("data").alias("data"),
+    kinds = parsed_deliveries(messages).groupBy("message_id").agg(
+        F.any_value("kind").alias("kind"),
         F.min("publish_time").alias("publish_time"),
         F.count(F.lit(1)).alias("rows"),
     )
-    kinds = with_body(per_message)
     return (
         kinds.groupBy(F.to_date("publish_time").alias("day"))
         .agg(
@@ -192,10 +208,7 @@ def rejects_by_producer(messages: DataFrame) -> DataFrame:
     """Distinct messages the ingest gate rejects, per publishing source (the
     ``source`` attribute, null when absent) and body kind, to find the
     producer that sends bad bodies."""
-    kinds = parsed_messages(messages).where(F.col("kind") != OBJECT)
-    return kinds.groupBy(
-        F.element_at("attributes", F.lit("source")).alias("source"), "kind"
-    ).agg(
+    return body_kinds(messages).where(F.col("kind") != OBJECT).groupBy("source", "kind").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("publish_time").alias("first_published"),
         F.max("publish_time").alias("last_published"),

@@ -66,6 +66,14 @@ def publish(
     return spark.read.parquet(receipts_path)
 
 
+def require_event_type(spark: SparkSession, requests: DataFrame, rejects_path: str) -> DataFrame:
+    """Tell readable events with an event type from those without; the latter also
+    go to the rejects table with their error."""
+    outcome = E.outcomes(requests, with_paths=True)
+    _append_new(E.publish_rejects(outcome.where(F.col("error_code") == E.VALIDATION)), rejects_path)
+    return E.require_event_type(requests)
+
+
 def ingest(
     spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str
 ) -> DataFrame:
@@ -167,7 +175,7 @@ def capture(
     """Snapshots to change events, appended to the change topic as JSON
     messages; the change rows themselves go to ``<change_topic_path>_changes``."""
     changes = C.capture_changes(documents, prefix, database, collection).persist(_KEEP)
-    _append_new(C.change_messages(changes), change_topic_path)
+    _append_new(C.change_messages(changes, prefix, database, collection), change_topic_path)
     rows_path = f"{change_topic_path.rstrip('/')}_changes"
     _append_new(changes.select(*C.CHANGE_COLUMNS), rows_path, "_id", "snapshot", "op")
     changes.unpersist()

@@ -105,7 +105,10 @@ def rejects_by_producer(spark, folder):
 
 
 def observe_ingest_counts(spark, folder):
-    return M.observe_ingest_counts(topic(spark, folder))
+    out = run_dir(spark, "observe_ingest_counts")
+    messages = topic(spark, folder)
+    jobs.observe_ingest(spark, messages, f"{out}/collection", f"{out}/rejects")
+    return M.observe_ingest_counts(messages)
 
 
 def parse_documents(spark, folder):
@@ -264,17 +267,6 @@ def consume_feed(spark, folder):
     return jobs.consume(spark, topic(spark, folder), listeners, f"{out}/retries", f"{out}/feed")
 
 
-def fan_out_listeners(spark, folder):
-    out = run_dir(spark, "fan_out_listeners")
-    listeners = {name: f"{out}/{name}" for name in LISTENERS}
-    jobs.consume(spark, topic(spark, folder), listeners, f"{out}/retries")
-    feeds = [spark.read.parquet(path) for path in listeners.values()]
-    result = feeds[0]
-    for f in feeds[1:]:
-        result = result.unionByName(f)
-    return result
-
-
 def redeliver_nacks(spark, folder):
     out = run_dir(spark, "redeliver_nacks")
     return jobs.redeliver(spark, topic(spark, folder), f"{out}/retries", 5)
@@ -306,7 +298,8 @@ def fill_event_defaults(spark, folder):
 
 
 def require_event_type(spark, folder):
-    return E.require_event_type(requests(spark, folder))
+    out = run_dir(spark, "require_event_type")
+    return jobs.require_event_type(spark, requests(spark, folder), f"{out}/rejects")
 
 
 def normalize_event_json(spark, folder):

@@ -483,7 +483,7 @@ def capture_stream(
             out = out.persist(_KEEP)
             write_batch(out, changes_path, batch_id)
             if not inserts_only:
-                write_batch(C.change_messages(out), change_topic_path, batch_id)
+                write_batch(C.change_messages(out, prefix, database, collection), change_topic_path, batch_id)
             out.unpersist()
         batch.unpersist()
 

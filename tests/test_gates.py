@@ -63,7 +63,7 @@ def test_gate_matches_python_on_whole_topics(spark, small, odd):
     for folder in (small, odd):
         got = {
             r.message_id: r.kind
-            for r in M.parsed_messages(read_topic(spark, table_path(folder, "topic_messages")))
+            for r in M.one_per_message(M.parsed_deliveries(read_topic(spark, table_path(folder, "topic_messages"))))
             .select("message_id", "kind")
             .collect()
         }
