@@ -186,7 +186,7 @@ def numbers_as_strings(text: Column) -> Column:
 
 
 def _plain_number(token: Column) -> Column:
-    """One spelling for each value: ``1e2``, ``100.0`` and ``100`` are all ``100``."""
+    """One spelling for each value: ``1e2``, ``100.0`` and ``100`` are all ``1e2``."""
     whole = F.regexp_extract(token, r"^-?([0-9]+)", 1)
     fraction = F.regexp_extract(token, r"\.([0-9]+)", 1)
     exponent = F.coalesce(F.regexp_extract(token, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
@@ -194,8 +194,7 @@ def _plain_number(token: Column) -> Column:
     trailing = F.length(F.regexp_extract(F.concat(whole, fraction), r"0*\z", 0))
     power = exponent - F.length(fraction) + trailing
     sign = F.when(token.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    plain = F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits, F.lit("e"), power.cast("string")))
-    return plain
+    return F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits, F.lit("e"), power.cast("string")))
 
 
 def value_text(json: Column) -> Column:
@@ -220,21 +219,21 @@ def last_value(sent: Column, key: Column) -> Column:
 def with_member_texts(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the top-level members of the JSON object in ``text`` as a map to
     their values as compact JSON, with numbers and nested members as they were sent."""
-    as_sent = "map<string,string>"
-    df = (
-        df.withColumn("__doc", computed_once(F.try_parse_json(text)))
-        .withColumn("__nested", computed_once(F.from_json(text, as_sent)))
-        .withColumn("__scalars", computed_once(F.from_json(numbers_as_strings(F.col(text)), as_sent)))
+    # Readers respell numbers, so they go through as strings that start with a control character.
+    marked = F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
+    df = df.withColumn("__doc", computed_once(F.try_parse_json(text))).withColumn(
+        "__sent", computed_once(F.from_json(marked, "map<string,string>"))
     )
 
     def spelt(key: Column, value: Column) -> Column:
         json = F.to_json(value)
-        nested = compact_json_text(last_value(F.col("__nested"), key))
-        number = last_value(F.col("__scalars"), key)
+        sent = last_value(F.col("__sent"), key)
+        nested = F.regexp_replace(sent, r'"\\u0001(-?[0-9][0-9.eE+-]*)"', "$1")
+        number = F.substring(sent, 2, 2**31 - 1)
         return F.when(json.rlike(r"^[\[{]"), nested).when(json.rlike("^[-0-9]"), number).otherwise(json)
 
     texts = F.transform_values(members(F.col("__doc")), spelt)
-    return df.withColumn(out, computed_once(texts)).drop("__doc", "__nested", "__scalars")
+    return df.withColumn(out, computed_once(texts)).drop("__doc", "__sent")
 
 
 def object_text(values: Column) -> Column:
