@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +50,22 @@ def _repeated(bits: np.ndarray, hashes, begins, values, number, size: int) -> tu
     return begins, T.range_hashes(hashes, begins, begins + size)
 
 
+def _without(data: np.ndarray, offsets: np.ndarray, starts, ends, first, gone: np.ndarray) -> pa.Array:
+    """The texts of a block without the stretches of words that are ``gone``."""
+    opens, closes = gone.copy(), gone.copy()
+    opens[1:] &= ~gone[:-1]
+    closes[:-1] &= ~gone[1:]
+    edges = first[:-1][np.diff(first) > 0]
+    opens[edges] = gone[edges]
+    closes[edges[1:] - 1] = gone[edges[1:] - 1]
+    change = np.zeros(len(data) + 1, np.int8)
+    change[starts[opens]] += 1
+    change[ends[closes]] -= 1
+    stays = np.cumsum(change[:-1], dtype=np.int8) == 0
+    cuts = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data[stays])])
+
+
 def remove_repeated_passages(
     docs: DataFrame, size: int = 20, doc_id: str = "doc_id", text: str = "text", carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,10 +74,13 @@ def remove_repeated_passages(
     Earlier means in a document with a smaller id, or further up in the same
     one; windows are judged on the input.  Returns a row for each input row:
     the id as ``doc_id``, ``text`` (the words kept, joined by one space),
-    ``n_words``, ``n_removed`` and the columns named in ``carry``.
+    ``cut_text`` (the text as it came in without the stretches of dropped
+    words; all white space around them stays), ``n_words``, ``n_removed`` and
+    the columns named in ``carry``.
 
-    A null or empty text, or one without words, gives an empty text and zeros;
-    texts of fewer than ``size`` words stay whole.  Rows that share an id count
+    A null or empty text, or one without words, gives an empty ``text`` and
+    zeros, and its ``cut_text`` is unchanged; texts of fewer than ``size`` words
+    stay whole.  Rows that share an id count
     as one document: each keeps what that id was first to use.  Rows without an
     id count as one document after all others.  Other columns are ignored,
     whatever their names, and an empty table gives an empty result.
@@ -124,24 +144,30 @@ def remove_repeated_passages(
                 covered = np.zeros(len(starts) + 1, np.int32)
                 np.add.at(covered, begins, 1)
                 np.add.at(covered, begins + size, -1)
-                kept = np.flatnonzero(np.cumsum(covered[:-1]) == 0)
+                gone = np.cumsum(covered[:-1]) > 0
+                kept = np.flatnonzero(~gone)
                 owner = T.owners(first, kept)
                 words = np.diff(first)
+                cut = _without(data, offsets, starts, ends, first, gone)
+                given = batch.column(0).slice(row, n).is_valid()
                 yield pa.RecordBatch.from_arrays(
                     [
                         T.joined_runs(data, starts[kept], ends[kept], owner, n, gap=1).cast(pa.binary()).cast(pa.string()),
+                        pc.if_else(given, cut, pa.scalar(None, pa.string())),
                         pa.array(words.astype(np.int64)),
                         pa.array(words - np.bincount(owner, minlength=n)),
                         batch.column(1).slice(row, n),
                     ],
-                    ["text", "n_words", "n_removed", "row"],
+                    ["text", "cut_text", "n_words", "n_removed", "row"],
                 )
 
     joined = rows.join(firsts, "key", "left").select("text", "row", "own")
-    schema = StructType().add("text", "string").add("n_words", "long").add("n_removed", "long").add(rows.schema["row"])
+    schema = StructType().add("text", "string").add("cut_text", "string")
+    schema = schema.add("n_words", "long").add("n_removed", "long").add(rows.schema["row"])
     return joined.mapInArrow(keep, schema).select(
         F.col("row.c0").alias("doc_id"),
         "text",
+        "cut_text",
         "n_words",
         "n_removed",
         *[F.col(f"row.c{i}").alias(c) for i, c in enumerate(carry, 1)],

@@ -39,8 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words and more that stood earlier in the corpus."""
-    cleaned = remove_repeated_passages(docs, carry=["lang", "source"])
+    """Cut passages of 20 words and more that stood earlier in the corpus; all else stays as it was written."""
+    cleaned = remove_repeated_passages(docs, carry=["lang", "source"]).withColumn("text", F.col("cut_text"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
@@ -56,7 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     times = F.coalesce(F.ceil(F.try_divide("taken", "size")), F.when(F.col("doc_id").isNull(), 1).otherwise(0)).cast("int")
     rows = rows.withColumn("left", F.explode(F.expr("sequence(0, 1)"))).where(F.col("left") < times)
     words = (F.col("taken") - F.col("left") * F.col("size")).cast("int")
-    beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words), " ")
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    beginning = F.array_join(F.slice(spaced_words, F.lit(1), words), "")
     rows = rows.withColumn("text", F.when(words < F.col("size"), beginning).otherwise(F.col("text")))
     return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 

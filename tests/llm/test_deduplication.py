@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from corpus_pipeline import COLUMNS, drop_repeated_passages, mix_to_weights
 from brandflow.llm.near_dedup import near_duplicate_groups
 from brandflow.llm.substring_dedup import remove_repeated_passages
 from brandflow.llm.suffix_dedup import remove_earlier_strings
@@ -45,6 +46,23 @@ def test_passages_match_brute_force(documents, odd_texts):
     assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in rows} == expected
 
 
+def test_stages_keep_line_breaks_and_indentation(spark):
+    passage = "\n".join(f"  copied{i}" for i in range(25))
+    code = "def f(x):\n\tif x:\n\t\treturn  1\n\n" * 3
+    texts = [code, passage, f"before\n\n{passage}\n\n\tafter  it", None, " \n"]
+    rows = [(i, text, "en", "a", len(text or "")) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cleaned = drop_repeated_passages(spark, docs, "")
+    assert cleaned.columns == COLUMNS
+    assert {row.doc_id: row.text for row in cleaned.collect()} == {**dict(enumerate(texts)), 2: "before\n\n  \n\n\tafter  it"}
+
+    whole = {i: "\n\t".join(f"w{i}-{at}" for at in range(40 + i)) + "\n" for i in range(300)}
+    rows = [(i, text, "en", "abc"[i % 3 if i < 90 else 0], len(text)) for i, text in whole.items()]
+    mixed = mix_to_weights(spark, spark.createDataFrame(rows, docs.schema), "").collect()
+    assert any(row.text != whole[row.doc_id] for row in mixed)
+    assert all(row.text and whole[row.doc_id].startswith(row.text) for row in mixed)
+
+
 def test_byte_strings_match_brute_force(documents, odd_texts):
     seen, expected = set(), {}
     for i, text in enumerate(odd_texts):
