@@ -12,6 +12,9 @@
    them.  Centres then leave their buckets, and buckets that are not in one
    component yet form new stars, with three centres each, until a round finds
    no further link.
+4. In buckets that still hold several components all members are compared, by
+   their full shingle sets.  Large buckets are cut into parts, and each pair of
+   parts is a group of its own, so no task holds a whole bucket.
 
 With 48 bands of 8 bins a pair at similarity 0.85 shares no bucket with a
 probability of 2e-7, and 13 buckets on average, each with a star of its own.
@@ -34,6 +37,7 @@ from brandflow.llm.stored import stored
 SHINGLE = 5
 BANDS, BAND_BINS = 48, 8
 BINS = BANDS * BAND_BINS
+PART_MEMBERS, PART_SHINGLES, PART_COLUMNS = 512, 1 << 18, 1 << 12
 SAME_SET = ["n_shingles", "sum_1", "sum_2"]
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -124,6 +128,70 @@ def _confirmed(percent: int):
     return confirm
 
 
+def _linked_in_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of a group the first one that links of ``percent`` % lead to."""
+    n, size = len(sets), np.array([len(x) for x in sets])
+    shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    shared = times > 1
+    column, row = (np.cumsum(shared) - 1)[shingle], np.repeat(np.arange(n), size)
+    column, row = column[shared[shingle]], row[shared[shingle]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    both = np.zeros((n, n), np.float32)
+    for begin in range(0, int(shared.sum()), PART_COLUMNS):
+        low, high = np.searchsorted(column, [begin, begin + PART_COLUMNS])
+        has = np.zeros((n, min(PART_COLUMNS, int(shared.sum()) - begin)), np.float32)
+        has[row[low:high], column[low:high] - begin] = 1
+        both += has @ has.T
+    both = both.astype(np.int64)
+    alike = 100 * both >= percent * (size[:, None] + size - both)
+    np.fill_diagonal(alike, True)
+    first = np.arange(n)
+    while True:
+        reached = np.where(alike, first, n).min(axis=1)
+        if (reached == first).all():
+            return first
+        first = reached
+
+
+def _linked(percent: int):
+    """Links within groups of sets; the rows of a group come one after another."""
+
+    def links(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, first = np.array(nodes, np.int64), _linked_in_group(sets, percent)
+        other = np.flatnonzero(first != np.arange(len(nodes)))
+        return pa.RecordBatch.from_arrays([pa.array(nodes[first[other]]), pa.array(nodes[other])], ["a", "b"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, sets, last = [], [], None
+        for batch in batches:
+            for *group, node, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != last and nodes:
+                    yield links(nodes, sets)
+                    nodes, sets = [], []
+                nodes.append(node)
+                sets.append(np.frombuffer(shingles, np.uint64))
+                last = group
+        if nodes:
+            yield links(nodes, sets)
+
+    return compare
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between all members (``bucket``, ``node``, ``n_shingles``) that share a bucket."""
+    parts = F.greatest(F.ceil(F.count("*") / PART_MEMBERS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    members = members.select("bucket", "node", "n_shingles")
+    members = members.join(members.groupBy("bucket").agg(parts.alias("parts")), "bucket")
+    members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    groups = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node"
+    )
+    group = ["bucket", "low", "high"]
+    rows = groups.join(sets, "node").select(*group, "node", "shingles").repartition(*group).sortWithinPartitions(*group)
+    return stored(rows.mapInArrow(_linked(percent), "a long, b long").distinct())
+
+
 def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between classes (``node``, ``n_shingles``, ``bands``), enough to connect all that are alike."""
     keys = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
@@ -156,7 +224,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
         found = stored(found.mapInArrow(_confirmed(percent), "a long, b long"))
         if found.isEmpty():
-            return links
+            return links.union(_remaining_links(members, sets, percent))
         links = links.union(found)
         members = (
             members.where("node <> centres[0].node")

@@ -31,6 +31,15 @@ def test_near_duplicates_match_all_pairs(documents, odd_texts):
     }
 
 
+def test_near_duplicates_within_a_family_of_similar_pages(documents):
+    # 200 made-up pages from one template, 83 % alike; only the last two are more alike, 86 %.
+    template = " ".join(f"t{i}" for i in range(200))
+    pages = [f"{template} " + " ".join(f"p{i}-{at}" for at in range(20)) for i in range(199)]
+    pages.append(" ".join(pages[-1].split()[:-16] + [f"q{at}" for at in range(16)]))
+    rows = near_duplicate_groups(documents(pages)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {**{i: i for i in range(199)}, 199: 198}
+
+
 def test_passages_match_brute_force(documents, odd_texts):
     seen, expected = set(), {}
     for i, text in enumerate(odd_texts):
