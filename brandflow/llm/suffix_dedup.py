@@ -10,7 +10,10 @@ form a run.
    equal suffixes in order of documents; the previous suffix with a smaller
    place, if it agrees for 50 bytes, is an earlier match (a longest previous
    factor cut off at 50).  Later copies go and the first stays.
-4. Each document learns which runs it was first to have, and what of them
+4. A passage that very many documents embed in different surroundings has too
+   many texts for one task.  Their 50-byte strings become rows, and Spark finds
+   the smallest id of each.
+5. Each document learns which runs it was first to have, and what of them
    others had before it.
 """
 
@@ -32,6 +35,7 @@ LENGTH = 50
 PART = 25
 SPAN = LENGTH - PART + 1
 SUFFIX_BYTES = 1 << 20
+GROUP_RUNS = 1 << 16
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,6 +119,28 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compared(texts, keys)
 
 
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each 50-byte string of the run texts, with its place in the text."""
+    for batch in batches:
+        keys = batch.column(1).to_numpy()
+        for row, data, offsets in T.text_blocks(batch.column(0)):
+            runs = T.word_hashes(data, offsets[:-1], offsets[1:])
+            count = np.diff(offsets) - LENGTH + 1
+            owner = np.repeat(np.arange(len(count)), count)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            found = T.byte_hashes(data, LENGTH)[offsets[owner] + place]
+            columns = [found.view(np.int64), place, runs[owner].view(np.int64), keys[row + owner]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["string", "place", "run", "key"])
+
+
+def _matches_by_string(texts: DataFrame) -> DataFrame:
+    """What ``_match`` returns, for groups of any size (``text``, ``key``)."""
+    strings = stored(texts.select("text", "key").mapInArrow(_strings, "string long, place long, run long, key long"))
+    firsts = stored(strings.groupBy("string").agg(F.min("key").alias("first")))
+    had = F.when(F.col("first") < F.col("key"), F.expr("shiftleft(1L, cast(place as int))")).otherwise(F.lit(0).cast("long"))
+    return strings.join(firsts, "string").groupBy("key", "run").agg(F.bit_or(had).alias("had"))
+
+
 def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Drop each byte covered by a 50-byte string that a document with a smaller id has too.
 
@@ -152,8 +178,8 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     groups = stored(
         texts.mapInArrow(runs, "filed long, run long, key long")
         .groupBy("filed")
-        .agg(F.min("run").alias("run"), F.max("run").alias("other"), F.min("key").alias("key"))
-        .select("key", "run", F.when(F.col("run") != F.col("other"), F.col("filed")).alias("differing"))
+        .agg(F.min("run").alias("run"), F.max("run").alias("other"), F.min("key").alias("key"), F.count("*").alias("n"))
+        .select("key", "run", F.when(F.col("run") != F.col("other"), F.col("filed")).alias("differing"), (F.col("n") > GROUP_RUNS).alias("large"))
     )
 
     def twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,26 +189,31 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     differing = groups.where("differing is not null").select("differing").mapInArrow(twice, count_min.SKETCH_SCHEMA)
     differing = context.broadcast(count_min.merged_sketch(differing, log2))
 
-    def run_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for row, data, offsets in T.text_blocks(batch.column(1)):
-                begins, ends, filed, _, owner = _repeated_runs(bits.value, data, offsets)
-                chosen = np.flatnonzero(count_min.maybe_repeated(differing.value, filed))
-                found = T.joined_runs(data, begins[chosen], ends[chosen], np.arange(len(chosen)), len(chosen))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(filed[chosen].view(np.int64)), found.cast(pa.binary()), pa.array(keys[row + owner[chosen]])],
-                    ["filed", "text", "key"],
-                )
+    # At most one key for every GROUP_RUNS runs of the input.
+    large = groups.where("large and differing is not null").select("differing").toArrow().column(0).to_numpy()
+
+    def run_texts(in_large: bool) -> DataFrame:
+        def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(0).to_numpy()
+                for row, data, offsets in T.text_blocks(batch.column(1)):
+                    begins, ends, filed, _, owner = _repeated_runs(bits.value, data, offsets)
+                    chosen = np.flatnonzero(count_min.maybe_repeated(differing.value, filed))
+                    chosen = chosen[np.isin(filed[chosen].view(np.int64), large) == in_large]
+                    texts = T.joined_runs(data, begins[chosen], ends[chosen], np.arange(len(chosen)), len(chosen))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(filed[chosen].view(np.int64)), texts.cast(pa.binary()), pa.array(keys[row + owner[chosen]])],
+                        ["filed", "text", "key"],
+                    )
+
+        rows = texts.mapInArrow(found, "filed long, text binary, key long")
+        return rows.groupBy("filed", "text").agg(F.min("key").alias("key"))
 
     compared = (
-        texts.mapInArrow(run_texts, "filed long, text binary, key long")
-        .groupBy("filed", "text")
-        .agg(F.min("key").alias("key"))
-        .repartition("filed")
-        .sortWithinPartitions("filed")
-        .mapInArrow(_match, "key long, run long, had long")
+        run_texts(False).repartition("filed").sortWithinPartitions("filed").mapInArrow(_match, "key long, run long, had long")
     )
+    if len(large):
+        compared = compared.union(_matches_by_string(run_texts(True)))
     firsts = (
         groups.where("differing is null")
         .select("key", "run", F.lit(0).cast("long").alias("had"))

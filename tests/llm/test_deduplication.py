@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from corpus_pipeline import COLUMNS, drop_repeated_passages, mix_to_weights
+from brandflow.llm import suffix_dedup
 from brandflow.llm.near_dedup import near_duplicate_groups
 from brandflow.llm.substring_dedup import remove_repeated_passages
 from brandflow.llm.suffix_dedup import remove_earlier_strings
@@ -88,6 +89,19 @@ def test_byte_strings_match_brute_force(documents, odd_texts):
     assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in rows} == expected
 
 
+def test_a_passage_in_many_surroundings_is_split_over_tasks(documents, odd_texts, monkeypatch):
+    compared = []
+    by_string = suffix_dedup._matches_by_string
+    monkeypatch.setattr(suffix_dedup, "_matches_by_string", lambda texts: compared.append(texts.count()) or by_string(texts))
+    passage = " ".join(f"shared{i}" for i in range(12))
+    texts = [f"{i * 7919} {passage} {i * 104729}" for i in range(60)] + odd_texts
+    whole = sorted(remove_earlier_strings(documents(texts)).collect(), key=lambda row: row.doc_id)
+    assert not compared
+    monkeypatch.setattr(suffix_dedup, "GROUP_RUNS", 20)
+    assert sorted(remove_earlier_strings(documents(texts)).collect(), key=lambda row: row.doc_id) == whole
+    assert compared and compared[0] > 60
+
+
 def test_empty_tables_and_missing_ids(documents, spark):
     empty = documents([])
     for operator in (near_duplicate_groups, remove_repeated_passages, remove_earlier_strings):
