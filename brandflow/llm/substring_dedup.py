@@ -19,12 +19,13 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brandflow.llm import count_min
 from brandflow.llm import text_arrays as T
+from brandflow.llm.stored import stored
 
 LAST = (1 << 63) - 1
 
@@ -50,6 +51,25 @@ def _repeated(bits: np.ndarray, hashes, begins, values, number, size: int) -> tu
     return begins, T.range_hashes(hashes, begins, begins + size)
 
 
+def text_part(text: str) -> Column:
+    """0 for rows with an id; those without one (``key`` is LAST) are told apart by their texts."""
+    return F.when(F.col("key") == LAST, F.xxhash64(text)).otherwise(F.lit(0).cast("long"))
+
+
+def dealt_to_parts(found: DataFrame, value: str, holders: DataFrame | None) -> DataFrame:
+    """Add ``part`` to what each ``key`` was first to use.
+
+    Rows without an id are one document, but each gets only what stands in its
+    own text: ``holders`` has every ``value`` of a ``part`` of them, or is None
+    if there are no such rows.
+    """
+    if holders is None:
+        return found.withColumn("part", F.lit(0).cast("long"))
+    found = stored(found)
+    shared = found.where(F.col("key") == LAST).join(holders.select(value, "part").distinct(), value)
+    return found.where(F.col("key") != LAST).withColumn("part", F.lit(0).cast("long")).unionByName(shared)
+
+
 def _without(data: np.ndarray, offsets: np.ndarray, starts, ends, first, gone: np.ndarray) -> pa.Array:
     """The texts of a block without the stretches of words that are ``gone``."""
     opens, closes = gone.copy(), gone.copy()
@@ -90,9 +110,10 @@ def remove_repeated_passages(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("key"),
         F.col(text).alias("text"),
         F.struct(F.col(doc_id).alias("c0"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry, 1)]).alias("row"),
-    )
+    ).withColumn("part", text_part("text"))
     texts = rows.select("key", "text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes, last = texts.agg(F.sum(F.octet_length("text")), F.max("key")).first()
+    n_bytes = n_bytes or 0
     log2 = count_min.log2_cells(n_bytes // 32)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,26 +126,25 @@ def remove_repeated_passages(
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for row, data, offsets in T.text_blocks(batch.column(1)):
+            keys, parts = (column.to_numpy() for column in batch.columns[:2])
+            for row, data, offsets in T.text_blocks(batch.column(2)):
                 _, _, first, *rest = _windows(data, offsets, size)
                 begins, found = _repeated(bits.value, *rest, size)
-                owner = keys[row + T.owners(first, begins)]
-                order = np.lexsort((owner, found))
-                found, owner = found[order], owner[order]
+                owner = row + T.owners(first, begins)
+                owner, part = keys[owner], parts[owner]
+                order = np.lexsort((part, owner, found))
+                found, owner, part = found[order], owner[order], part[order]
                 new = np.ones(len(found), bool)
-                new[1:] = found[1:] != found[:-1]
+                new[1:] = (found[1:] != found[:-1]) | (part[1:] != part[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[new].view(np.int64)), pa.array(owner[new])], ["window", "key"]
+                    [pa.array(found[new].view(np.int64)), pa.array(owner[new]), pa.array(part[new])], ["window", "key", "part"]
                 )
 
-    firsts = (
-        texts.mapInArrow(candidates, "window long, key long")
-        .groupBy("window")
-        .agg(F.min("key").alias("key"))
-        .groupBy("key")
-        .agg(F.collect_list("window").alias("own"))
-    )
+    used = "window long, key long, part long"
+    keyed = rows.select("key", "part", "text")
+    holders = keyed.where(F.col("key") == LAST).mapInArrow(candidates, used) if last == LAST else None
+    found = keyed.mapInArrow(candidates, used).groupBy("window").agg(F.min("key").alias("key"))
+    firsts = dealt_to_parts(found, "window", holders).groupBy("key", "part").agg(F.collect_list("window").alias("own"))
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +181,7 @@ def remove_repeated_passages(
                     ["text", "cut_text", "n_words", "n_removed", "row"],
                 )
 
-    joined = rows.join(firsts, "key", "left").select("text", "row", "own")
+    joined = rows.join(firsts, ["key", "part"], "left").select("text", "row", "own")
     schema = StructType().add("text", "string").add("cut_text", "string")
     schema = schema.add("n_words", "long").add("n_removed", "long").add(rows.schema["row"])
     return joined.mapInArrow(keep, schema).select(

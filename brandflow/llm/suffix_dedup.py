@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from brandflow.llm import count_min
 from brandflow.llm import text_arrays as T
-from brandflow.llm.substring_dedup import LAST
+from brandflow.llm.substring_dedup import LAST, dealt_to_parts, text_part
 from brandflow.llm.stored import stored
 
 LENGTH = 50
@@ -155,9 +155,10 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     rows = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("key"), F.col(text).alias("text"), F.col(doc_id).alias("doc_id")
-    )
+    ).withColumn("part", text_part("text"))
     texts = rows.select("key", "text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes, last = texts.agg(F.sum(F.octet_length("text")), F.max("key")).first()
+    n_bytes = n_bytes or 0
     log2 = count_min.log2_cells(n_bytes // 13)
     context = docs.sparkSession.sparkContext
 
@@ -214,11 +215,14 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     if len(large):
         compared = compared.union(_matches_by_string(run_texts(True)))
+    found = groups.where("differing is null").select("key", "run", F.lit(0).cast("long").alias("had")).union(compared)
+    holders = None
+    if last == LAST:
+        without_id = rows.where(F.col("key") == LAST).select("part", "text")
+        holders = without_id.mapInArrow(runs, "filed long, run long, key long").withColumnRenamed("key", "part")
     firsts = (
-        groups.where("differing is null")
-        .select("key", "run", F.lit(0).cast("long").alias("had"))
-        .union(compared)
-        .groupBy("key")
+        dealt_to_parts(found, "run", holders)
+        .groupBy("key", "part")
         .agg(F.collect_list("run").alias("runs"), F.collect_list("had").alias("had"))
     )
 
@@ -262,4 +266,4 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     schema = rows.select("doc_id").schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)
-    return rows.join(firsts, "key", "left").select("doc_id", "text", "runs", "had").mapInArrow(keep, schema)
+    return rows.join(firsts, ["key", "part"], "left").select("doc_id", "text", "runs", "had").mapInArrow(keep, schema)

@@ -7,7 +7,7 @@ import re
 from corpus_pipeline import COLUMNS, drop_repeated_passages, mix_to_weights
 from brandflow.llm import suffix_dedup
 from brandflow.llm.near_dedup import near_duplicate_groups
-from brandflow.llm.substring_dedup import remove_repeated_passages
+from brandflow.llm.substring_dedup import LAST, dealt_to_parts, remove_repeated_passages
 from brandflow.llm.suffix_dedup import remove_earlier_strings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -116,3 +116,19 @@ def test_empty_tables_and_missing_ids(documents, spark):
     assert sorted((row.doc_id or 0, row.n_words, row.n_removed) for row in passages) == [(0, 0, 0), (0, 60, 60), (1, 60, 0), (1, 60, 0)]
     strings = remove_earlier_strings(rows).collect()
     assert sorted((row.doc_id or 0, row.n_removed) for row in strings) == [(0, 0), (0, len(text)), (1, 0), (1, 0)]
+
+
+def test_rows_without_id_get_only_what_their_own_text_has(spark):
+    found = spark.createDataFrame([(i, LAST if i else 7) for i in range(50)], "window long, key long")
+    holders = spark.createDataFrame([(i, 1000 + i % 25) for i in range(50)], "window long, part long")
+    dealt = dealt_to_parts(found, "window", holders).select("key", "part", "window").collect()
+    assert sorted(map(tuple, dealt)) == sorted([(7, 0, 0), *((LAST, 1000 + i % 25, i) for i in range(1, 50))])
+
+    passage = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    a, b, c, d = map(passage, "abcd")
+    rows = [(None, f"{a} {b} {c}"), (None, f"{b} {d} {b}"), (3, a), (4, f"{d} x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = sorted(row.text for row in remove_repeated_passages(docs).collect())
+    assert texts == sorted([f"{b} {c}", b, a, f"{d} x"])
+    kept = sorted(bytes(row.kept).decode() for row in remove_earlier_strings(docs).collect())
+    assert kept == sorted([f" {b} {c}", f"{b} {b}", a, f"{d} x"])
