@@ -6,10 +6,9 @@ form a run.
 
 1. A count-min sketch finds the runs whose 25 bytes may occur again.
 2. Where all such runs are the same text, the smallest id keeps it.
-3. The others differ somewhere.  Their texts are sorted into suffix order, with
-   equal suffixes in order of documents; the previous suffix with a smaller
-   place, if it agrees for 50 bytes, is an earlier match (a longest previous
-   factor cut off at 50).  Later copies go and the first stays.
+3. The others differ somewhere.  Their suffixes are ranked by their first 50
+   bytes; of those with equal ranks the one with the smallest id stays, and
+   later copies go.
 4. A passage that very many documents embed in different surroundings has too
    many texts for one task.  Their 50-byte strings become rows, and Spark finds
    the smallest id of each.
