@@ -12,12 +12,15 @@ from brandflow.llm.near_dedup import near_duplicate_groups
 from brandflow.llm.quality_classifier import classify_quality
 from brandflow.llm.rule_lists import judge_by_rules
 from brandflow.llm.sharding import shard_by_size
+from brandflow.llm.simhash import simhash_groups
 from brandflow.llm.source_mix import mix_sources
 from brandflow.llm.substring_dedup import remove_repeated_passages
 from brandflow.llm.suffix_dedup import remove_earlier_strings
+from brandflow.llm.token_alignment import align_tokens, score_links
 from brandflow.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +77,19 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' ids match in every document, and how usual its matches are in the corpus."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(_table(spark, folder, "documents"), *paths).withColumn("groups_sha256", groups).drop("groups")
+    return score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit SimHash fingerprints differ in four bits or fewer."""
+    groups = simhash_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
