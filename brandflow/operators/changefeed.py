@@ -190,7 +190,7 @@ def resent_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _op_rank(op: Column) -> Column:
+def op_rank(op: Column) -> Column:
     rank = F.lit(None).cast("int")
     for name, r in OP_RANK.items():
         rank = F.when(op == name, F.lit(r)).otherwise(rank)
@@ -203,7 +203,7 @@ def replay_change_feed(changes: DataFrame) -> DataFrame:
     last = env.groupBy("_id").agg(
         F.max_by(
             F.struct("op", "after", "change_us"),
-            F.struct("change_us", "ord", _op_rank(F.col("op"))),
+            F.struct("change_us", "ord", op_rank(F.col("op"))),
         ).alias("w")
     )
     return last.where(F.col("w.op") != "d").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brandflow import schemas
 from brandflow.functions.json import (
     OBJECT,
+    computed_once,
     elements,
     member,
     members,
@@ -16,6 +17,7 @@ from brandflow.functions.json import (
     string_at,
     with_json_body,
 )
+from brandflow.functions.loose_json import with_mended_object
 from brandflow.functions.text import decode_utf8
 from brandflow.operators.messages import (
     EVENT_TYPE,
@@ -98,6 +100,18 @@ def ingest_candidates(messages: DataFrame) -> DataFrame:
     return with_json_body(per_message)
 
 
+def mended_candidates(messages: DataFrame) -> DataFrame:
+    """Distinct messages that the ingest gate calls malformed, in the columns of
+    ``ingest_candidates``, and the ``faults`` mended in those that hold an object
+    after all: its text is ``document``, and stands in place of the message's."""
+    malformed = ingest_candidates(messages).where(F.col("kind") != OBJECT).drop("doc")
+    mended = with_mended_object(malformed)
+    found = F.col("document").isNotNull()
+    mended = mended.withColumn("text", F.when(found, F.col("document")).otherwise(F.col("text")))
+    mended = mended.withColumn("kind", F.when(found, F.lit(OBJECT)).otherwise(F.col("kind")))
+    return mended.withColumn("doc", computed_once(F.try_parse_json("document")))
+
+
 def error_struct(code: Column, message: Column, when_col: Column, path: str, details: Column) -> Column:
     """The error record of a rejected row; its time is the UTC wall-clock time."""
     return F.struct(

@@ -13,7 +13,7 @@ from typing import Mapping
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandflow.operators import brands as B
@@ -22,7 +22,9 @@ from brandflow.operators import changefeed as CF
 from brandflow.operators import consume as K
 from brandflow.operators import documents as D
 from brandflow.operators import events as E
-from brandflow.sources.tables import append, write_new
+from brandflow.operators import history as H
+from brandflow.sources.tables import append
+from brandflow.session import materialized
 from brandflow.sources.versions import read_current, write_version
 
 _KEEP = StorageLevel.MEMORY_AND_DISK
@@ -80,6 +82,13 @@ def ingest(
     """Topic to collection: append documents and rejects; returns the stored
     documents.  Messages already in the collection are not stored again."""
     cands = D.ingest_candidates(messages).persist(_KEEP)
+    _store(cands, collection_path, rejects_path)
+    cands.unpersist()
+    return spark.read.parquet(collection_path).drop("inserted_at")
+
+
+def _store(cands: DataFrame, collection_path: str, rejects_path: str) -> None:
+    """Append the documents among ``cands`` to the collection, and all others to the rejects."""
     docs, rejects = D.ingest_from_candidates(cands)
     docs = _not_yet_written(docs, collection_path)
     free = _not_yet_written(docs, collection_path, "_id")
@@ -87,8 +96,21 @@ def ingest(
     taken = D.collision_rejects(cands.join(taken, "message_id"))
     _append_new(rejects.union(taken), rejects_path)
     append(free.withColumn("inserted_at", F.current_timestamp()), collection_path)
-    cands.unpersist()
-    return spark.read.parquet(collection_path).drop("inserted_at")
+
+
+def recover(spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str) -> DataFrame:
+    """Store the documents of messages that ingest rejects only for loose JSON.
+
+    Returns a row for each message that ingest calls malformed: the ``faults`` that
+    were mended and the mended ``document``, or nulls where that was not possible.
+    Mended documents go to the collection like any other, with the same rules for
+    ids; the rest goes to the rejects table.
+    """
+    mended = D.mended_candidates(messages).persist(_KEEP)
+    _store(mended, collection_path, rejects_path)
+    result = materialized(mended.select("message_id", "faults", "document"))
+    mended.unpersist()
+    return result
 
 
 def publish_and_ingest(
@@ -198,15 +220,28 @@ def merge_into_collection(
 def export(spark: SparkSession, messages: DataFrame, table_path: str) -> DataFrame:
     """Typed, accepted events as a table partitioned by event date; read back
     with the columns in their written order (a partition column would
-    otherwise come last)."""
+    otherwise come last).  Each run adds a version of the table."""
     rows = E.export_brand_table(messages)
-    write_new(rows, table_path, partition_by=["event_date"])
-    return spark.read.parquet(table_path).select(*rows.columns)
+    write_version(rows, table_path, partition_by=["event_date"])
+    return read_current(spark, table_path).select(*rows.columns)
 
 
 def replay(spark: SparkSession, changes: DataFrame, table_path: str) -> DataFrame:
-    write_new(CF.replay_change_feed(changes), table_path)
-    return spark.read.parquet(table_path)
+    """The collection rebuilt from its change topic, written as a new version of the table."""
+    write_version(CF.replay_change_feed(changes), table_path)
+    return read_current(spark, table_path)
+
+
+def load_history(spark: SparkSession, changes: DataFrame, table_path: str) -> DataFrame:
+    """Every version of every captured document, written as a new version of the history table."""
+    write_version(H.document_versions(changes), table_path)
+    return read_current(spark, table_path)
+
+
+def restore(spark: SparkSession, documents: DataFrame, changes: DataFrame, as_of: Column, table_path: str) -> DataFrame:
+    """The collection as it stood at ``as_of``, written as a new version of a table of its own."""
+    write_version(H.collection_as_of(documents, changes, as_of), table_path)
+    return read_current(spark, table_path)
 
 
 def observe_ingest(

@@ -20,6 +20,7 @@ from brandflow.operators import collection as C
 from brandflow.operators import consume as K
 from brandflow.operators import documents as D
 from brandflow.operators import events as E
+from brandflow.operators import history as H
 from brandflow.operators import messages as M
 from brandflow.plans import jobs
 from brandflow.sources.tables import (
@@ -60,6 +61,12 @@ def change_topic(spark: SparkSession, folder: str) -> DataFrame:
     return read_change_topic(spark, table_path(folder, "change_feed"))
 
 
+def collection_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change topic of the collection whose snapshots ``snapshots`` reads."""
+    configure(spark)
+    return read_change_topic(spark, table_path(folder, "collection_changes"))
+
+
 def _mid_publish_time(df: DataFrame) -> "F.Column":
     """The midpoint of the table's publish times, as a scalar subquery."""
     return df.agg(
@@ -119,6 +126,11 @@ def assign_document_ids(spark, folder):
     return D.assigned_ids(topic(spark, folder))
 
 
+def recover_rejects(spark, folder):
+    out = run_dir(spark, "recover_rejects")
+    return jobs.recover(spark, topic(spark, folder), f"{out}/collection", f"{out}/rejects")
+
+
 def supplied_id_conflicts(spark, folder):
     return D.supplied_id_conflicts(topic(spark, folder))
 
@@ -424,3 +436,20 @@ def resent_changes(spark, folder):
 def replay_change_feed(spark, folder):
     out = run_dir(spark, "replay_change_feed")
     return jobs.replay(spark, change_topic(spark, folder), f"{out}/collection")
+
+
+def document_version_history(spark, folder):
+    out = run_dir(spark, "document_version_history")
+    return jobs.load_history(spark, change_topic(spark, folder), f"{out}/history")
+
+
+# ---- collection and change topic together ---------------------------------------------
+
+def change_capture_gaps(spark, folder):
+    return H.capture_gaps(snapshots(spark, folder), collection_changes(spark, folder))
+
+
+def restore_collection_as_of(spark, folder, as_of="2026-03-15T00:00:00Z"):
+    out = run_dir(spark, "restore_collection_as_of")
+    moment = F.lit(as_of).cast("timestamp")
+    return jobs.restore(spark, snapshots(spark, folder), collection_changes(spark, folder), moment, f"{out}/restored")

@@ -1,49 +1,59 @@
 """Versioned tables: each write adds a whole new version, readers see the newest.
 
-Version ``n`` is the folder ``version=<n>`` of the table.  It counts only once
-its number stands in the table's ``_published`` folder, which is written last:
-readers never see half a version, an empty one is a version like any other, and
-of two writers that take the same number the second fails.  Older versions stay
-for audit and rollback.
+Every attempt writes to a new folder of its own under ``_attempts``.  Only when all
+its files are there is that folder renamed to ``published=<n>``, in one step that
+fails if the name is taken: readers never see half a version, a writer that died
+leaves nothing that blocks the next, and of two writers that took the same number
+the second fails.  Older versions stay for audit and rollback.
+
+The table must be on a file system that renames folders in one step.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+_PREFIX = "published="
 
 
 def _version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/version={version}"
+    return f"{path.rstrip('/')}/{_PREFIX}{version}"
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path with its scheme."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(found)
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
-    """Highest published version number under ``path``; 0 when there is none."""
-    published = f"{path.rstrip('/')}/_published"
-    try:
-        spark.catalog.refreshByPath(published)
-        return spark.read.parquet(published).agg(F.max("version")).first()[0] or 0
-    except AnalysisException:
+    """Highest version number under ``path``; 0 when there is none."""
+    files, table = _located(spark, path)
+    if not files.exists(table):
         return 0
+    names = [status.getPath().getName() for status in files.listStatus(table)]
+    return max((int(name[len(_PREFIX) :]) for name in names if name.startswith(_PREFIX)), default=0)
 
 
-def write_version(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version of the table at ``path``; returns its number.
-
-    A version that was begun and never published keeps its number; publish or
-    remove it before writing the next.
-    """
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as the next version of the table at ``path``; returns its number."""
     spark = df.sparkSession
     version = latest_version(spark, path) + 1
-    df.write.mode("errorifexists").parquet(_version_path(path, version))
-    spark.range(version, version + 1, 1, 1).withColumnRenamed("id", "version").write.mode("append").parquet(
-        f"{path.rstrip('/')}/_published"
-    )
+    attempt = f"{path.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    _, source = _located(spark, attempt)
+    _, target = _located(spark, _version_path(path, version))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    never_replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, never_replace)
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest published version of the table at ``path``."""
+    """The newest version of the table at ``path``."""
     current = _version_path(path, latest_version(spark, path))
     return spark.read.option("basePath", current).parquet(current)

@@ -29,13 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from brandflow import schemas
 from brandflow.functions.json import OBJECT, string_at
 from brandflow.operators import collection as C
 from brandflow.operators import consume as K
 from brandflow.operators import documents as D
 from brandflow.operators import events as E
+from brandflow.operators import history as H
 from brandflow.operators.messages import with_body, with_event_members
 from brandflow.session import configure
+from brandflow.sources.tables import read_stream
+from brandflow.sources.versions import latest_version, read_current, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH = "batch"
@@ -607,3 +611,31 @@ def subscribe(
         .option("checkpointLocation", checkpoint)
     )
     return spark.read.parquet(out_path)
+
+
+# ---- replicas --------------------------------------------------------------------------
+
+def replica_stream(
+    spark: SparkSession, change_topic_path: str, replica_path: str, checkpoint: str, poll_every: Optional[str] = None
+):
+    """A replica of a collection, kept in step by its change topic alone.
+
+    Each micro-batch applies the messages that are new on the topic to the current
+    version of the replica and writes the next one.  A batch that runs again after
+    a failure applies changes that the replica has, which leaves it as it is.
+    Returns the replica's documents with the operation and snapshot that set them,
+    or the running query with ``poll_every``.
+    """
+    configure(spark)
+    changes = read_stream(spark, change_topic_path, schemas.CHANGE_MESSAGE)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = latest_version(spark, replica_path) > 0
+        replica = read_current(spark, replica_path) if known else spark.createDataFrame([], H.REPLICA)
+        write_version(H.apply_changes(replica, batch), replica_path)
+
+    writer = changes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if poll_every is not None:
+        return start_polling(writer, poll_every)
+    run_until_caught_up(writer)
+    return read_current(spark, replica_path).where("last_op <> 'd'").select("_id", "document", "last_op", "snapshot")
