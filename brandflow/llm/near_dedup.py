@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandflow.llm import count_min
 from brandflow.llm import text_arrays as T
 from brandflow.llm.components import connected_components
 from brandflow.llm.stored import stored
@@ -37,6 +38,7 @@ from brandflow.llm.stored import stored
 SHINGLE = 5
 BANDS, BAND_BINS = 48, 8
 BINS = BANDS * BAND_BINS
+FILTER_BITS = 1 << 27
 PART_MEMBERS, PART_SHINGLES, PART_COLUMNS = 512, 1 << 18, 1 << 12
 SAME_SET = ["n_shingles", "sum_1", "sum_2"]
 _EMPTY = np.uint64((1 << 64) - 1)
@@ -116,18 +118,66 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(percent: int):
+    """Links of star centres; each centre's set comes first, then those of its members."""
+
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre = centre_set = None
         for batch in batches:
-            kept = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                kept.append(100 * both >= percent * (len(left) + len(right) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            found = []
+            for a, b, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
+                if a == b:
+                    centre, centre_set = a, shingles
+                    continue
+                assert a == centre
+                both = len(np.intersect1d(centre_set, shingles, assume_unique=True))
+                if 100 * both >= percent * (len(centre_set) + len(shingles) - both):
+                    found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return confirm
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``centre``, ``member``) whose sets are alike, as links.
+
+    The members of a centre are dealt to parts, and each part gets the centre's set once.
+    """
+    parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"))
+    dealt = pairs.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
+    centres = parts.select("centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("centre").alias("node"))
+    rows = dealt.select("centre", "part", F.col("member").alias("node")).union(centres.select("centre", "part", "node")).join(sets, "node")
+    rows = rows.repartition("centre", "part").sortWithinPartitions("centre", "part", F.col("node") != F.col("centre"))
+    return rows.select("centre", "node", "shingles").mapInArrow(_confirmed(percent), "a long, b long")
+
+
+def _repeated_bands(classes: DataFrame) -> DataFrame:
+    """A row (``node``, ``n_shingles``, ``bucket``) for each band that several classes may have.
+
+    A count-min sketch finds the bands of one class only, which are nearly all, where
+    they are, so they needn't be shuffled.
+    """
+    log2 = count_min.log2_cells(classes.count() * BANDS)
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = (batch.column(0).flatten().to_numpy().view(np.uint64) for batch in batches)
+        yield from count_min.partial_sketches(bands, log2)
+
+    merged = count_min.merged_sketch(classes.select("bands").mapInArrow(sketch, count_min.SKETCH_SCHEMA), log2)
+    bits = classes.sparkSession.sparkContext.broadcast(merged)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column(2).flatten()
+            kept = np.flatnonzero(count_min.maybe_repeated(bits.value, bands.to_numpy().view(np.uint64)))
+            owner = pa.array(kept // BANDS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(owner), batch.column(1).take(owner), bands.take(pa.array(kept))], ["node", "n_shingles", "bucket"]
+            )
+
+    return classes.select("node", "n_shingles", "bands").mapInArrow(keep, "node long, n_shingles long, bucket long")
+
+
 def _linked_in_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of a group the first one that links of ``percent`` % lead to."""
     n, size = len(sets), np.array([len(x) for x in sets])
@@ -192,14 +242,29 @@ def _remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     return stored(rows.mapInArrow(_linked(percent), "a long, b long").distinct())
 
 
+def _likely_members(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The documents in ``nodes`` and few others, without a shuffle of their texts.
+
+    A bit for each hash value tells whether a node has it; all bits take 16 MB at most.
+    """
+    cell = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    filled = nodes.groupBy(F.bitmap_bucket_number(cell("node")).alias("piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell("node"))).alias("bits")
+    )
+    at = F.bitmap_bit_position(cell("doc_id")).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = docs.join(F.broadcast(filled), F.bitmap_bucket_number(cell("doc_id")) == F.col("piece"))
+    return held.where(F.getbit(byte, at % 8) == 1)
+
+
 def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between classes (``node``, ``n_shingles``, ``bands``), enough to connect all that are alike."""
-    keys = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    keys = stored(_repeated_bands(stored(classes)))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = keys.join(shared, "bucket")
+    members = stored(keys.join(shared, "bucket"))
     spread = members.groupBy("node").agg(F.sum("members").alias("spread"))
     members = stored(members.drop("members").join(spread, "node").withColumn("component", F.col("node")))
-    texts = docs.join(members.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
+    texts = _likely_members(docs, members.select("node").distinct())
     sets = stored(texts.select("doc_id", "text").mapInArrow(_sets, "node long, shingles binary"))
     links = compared = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     member = F.struct("node", "n_shingles", "component")
@@ -214,15 +279,13 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             members.withColumn("centre", F.explode("centres"))
             .where("component <> centre.component")
             .where(F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * percent)
-            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-            .distinct()
+            .groupBy(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+            .agg(F.min("centre.node").alias("centre"))
         )
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
-        compared = compared.union(pairs)
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        found = stored(found.mapInArrow(_confirmed(percent), "a long, b long"))
+        compared = compared.union(pairs.select("a", "b"))
+        other = F.when(F.col("a") == F.col("centre"), F.col("b")).otherwise(F.col("a"))
+        found = stored(_compared(pairs.select("centre", other.alias("member")), sets, percent))
         if found.isEmpty():
             return links.union(_remaining_links(members, sets, percent))
         links = links.union(found)
