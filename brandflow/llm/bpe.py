@@ -5,7 +5,8 @@ every run of white space, where no piece of the split pattern can cross, and
 only distinct stretches that the worker has not met before are encoded: their
 bytes become (word, position, token) rows, and a recursive query joins them with
 the merge table and contracts each word's leftmost pair of lowest rank until
-none is left.  An ordered aggregation turns tokens back into bytes.
+none is left.  Words of more than 256 bytes, such as long runs of blanks, are
+contracted in the same order outside the query.  An ordered aggregation turns tokens back into bytes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -28,7 +30,8 @@ from brandflow.llm import text_arrays as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 WORDS_PER_QUERY = 20_000
-MOST_KNOWN = 2_000_000
+LONG_WORD = 256
+MOST_REMEMBERED = 48 << 20
 BLOCK_BYTES = 3 << 19
 
 # ``top`` is the best (rank, position) of a word's last step as one number; it is
@@ -64,25 +67,56 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(ranks: bytes) -> tuple[dict[bytes, int], dict[int, bytes], dict[str, pa.Table]]:
+    """Ranks by token, tokens by rank, and the tables of the queries; all that a worker keeps between tasks."""
+    found = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    merges = [
+        ((found[token[:cut]] << 32) + found[token[cut:]], rank)
+        for token, rank in found.items()
+        for cut in range(1, len(token))
+        if token[:cut] in found and token[cut:] in found
+    ]
+    return found, {rank: token for token, rank in found.items()}, {
+        "merges": pa.table({"pair": [m[0] for m in merges], "merged": pa.array([m[1] for m in merges], pa.int32())}),
+        "vocabulary": pa.table({"token": pa.array(found.values(), pa.int32()), "hex": [x.hex() for x in found]}),
+    }
+
+
+def merge_long(tokens: list[int], texts: list[bytes], ranks: dict[bytes, int]) -> list[int]:
+    """Contract pairs as the query does, lowest rank first and leftmost of equals, for a very long word.
+
+    The query visits a whole word for each merge; here the pairs wait in a heap, and
+    a merge changes its neighbours only.
+    """
+    n = len(tokens)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    rank = lambda i: ranks.get(texts[i] + texts[after[i]]) if after[i] < n else None
+    waiting = [(found, i, len(texts[i]) + len(texts[i + 1])) for i in range(n - 1) if (found := rank(i)) is not None]
+    heapify(waiting)
+    while waiting:
+        merged, i, size = heappop(waiting)
+        # A pair whose place has changed since, by size or rank, is out of date.
+        if tokens[i] < 0 or after[i] >= n or len(texts[i]) + len(texts[after[i]]) != size or rank(i) != merged:
+            continue
+        gone = after[i]
+        texts[i], tokens[i], tokens[gone], after[i] = texts[i] + texts[gone], merged, -1, after[gone]
+        if after[i] < n:
+            before[after[i]] = i
+        for j in (before[i], i):
+            if j >= 0 and (found := rank(j)) is not None:
+                heappush(waiting, (found, j, len(texts[j]) + len(texts[after[j]])))
+    return [x for x in tokens if x >= 0]
+
+
 class Encoder:
-    """Encodes distinct stretches of text, and remembers them by hash."""
+    """Encodes distinct stretches of text, and remembers them by hash until the task ends."""
 
     def __init__(self, ranks: bytes):
-        found = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        merges = [
-            ((found[token[:cut]] << 32) + found[token[cut:]], rank)
-            for token, rank in found.items()
-            for cut in range(1, len(token))
-            if token[:cut] in found and token[cut:] in found
-        ]
-        self.ranks = found
-        self.bytes = np.array([found[bytes([x])] for x in range(256)], np.int32)
+        self.ranks, self.texts, tables = _vocabulary(ranks)
+        self.bytes = np.array([self.ranks[bytes([x])] for x in range(256)], np.int32)
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        tables = {
-            "merges": pa.table({"pair": [m[0] for m in merges], "merged": pa.array([m[1] for m in merges], pa.int32())}),
-            "vocabulary": pa.table({"token": pa.array(found.values(), pa.int32()), "hex": [x.hex() for x in found]}),
-        }
         for name, table in tables.items():
             self.db.register("given", table)
             self.db.execute(f"create table {name} as from given")
@@ -93,8 +127,23 @@ class Encoder:
         self.n_tokens = self.n_bytes = np.zeros(0, np.int64)
         self.tokens, self.decoded = np.zeros(0, np.int32), np.zeros(0, np.uint8)
 
+    def remembered(self) -> int:
+        """Bytes that the known stretches take."""
+        held = (self.sorted, self.order, self.n_tokens, self.n_bytes, self.tokens, self.decoded)
+        return sum(x.nbytes for x in held)
+
     def _pieces(self, pieces: list[bytes]) -> Iterator[tuple[np.ndarray, bytes]]:
         """Tokens and decoded bytes of each piece."""
+        long = {i: x for i, x in enumerate(pieces) if len(x) > LONG_WORD}
+        short = self._short_pieces([x for x in pieces if len(x) <= LONG_WORD])
+        for i in range(len(pieces)):
+            if i in long:
+                tokens = merge_long(self.bytes[np.frombuffer(long[i], np.uint8)].tolist(), [bytes([x]) for x in long[i]], self.ranks)
+                yield np.array(tokens, np.int32), b"".join([self.texts[x] for x in tokens])
+            else:
+                yield next(short)
+
+    def _short_pieces(self, pieces: list[bytes]) -> Iterator[tuple[np.ndarray, bytes]]:
         for begin in range(0, len(pieces), WORDS_PER_QUERY):
             part = pieces[begin : begin + WORDS_PER_QUERY]
             # A piece that is a token itself starts, and ends, as that token.
@@ -137,11 +186,6 @@ class Encoder:
         return np.where(self.sorted[at] == hashes, self.order[at], -1)
 
 
-@lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(ranks)
-
-
 # White space outside ASCII ends, in UTF-8, with one of these bytes before its last.
 _MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 
@@ -171,7 +215,7 @@ def _encode(encoder: Encoder, data: np.ndarray, offsets: np.ndarray) -> tuple[pa
     distinct, at, number = np.unique(hashes, return_index=True, return_inverse=True)
     new = encoder.find(distinct) < 0
     if new.any():
-        if len(encoder.sorted) > MOST_KNOWN:
+        if encoder.remembered() > MOST_REMEMBERED:
             encoder.forget()
             new[:] = True
         encoder.learn(distinct[new], [data[begins[i] : ends[i]].tobytes() for i in at[new]])
@@ -202,13 +246,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", carry: tu
     )
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        encoder = Encoder(ranks.value)
         for batch in batches:
             for row, data, offsets in T.text_blocks(batch.column(0), BLOCK_BYTES):
                 columns = _encode(encoder, data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(row, len(offsets) - 1), *columns], ["row", "tokens", "decoded"]
                 )
+        encoder.db.close()
 
     schema = rows.select("row").schema.add("tokens", ArrayType(IntegerType())).add("decoded", "binary")
     return rows.mapInArrow(encode, schema).select(

@@ -55,6 +55,10 @@ def test_tokens_equal_those_of_the_public_encoder(documents, odd_texts):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoder = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*odd_texts, "it's  <|endoftext|>  　x", " \u0085 a\r\n\r\n b  ", "12 345é é"]
+    # Made-up words of up to 100,000 characters.
+    rng = random.Random(6)
+    texts += ["".join(rng.choice(stock) for _ in range(n)) for stock in ("aab", "theanding", "漢字é") for n in (257, 3000, 100_000)]
+    texts += [" " * 100_000 + "x", "-" * 5000]
     for row in bpe.encode_texts(documents(texts), RANKS).collect():
         text = texts[row.doc_id] or ""
         assert row.tokens == encoder.encode_ordinary(text)
