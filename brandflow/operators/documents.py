@@ -152,19 +152,24 @@ def collision_rejects(objs: DataFrame, path: str = "topic_messages") -> DataFram
     )
 
 
-def ingest_from_candidates(
-    cands: DataFrame, path: str = "topic_messages", id_source: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """``ingest`` over the output of ``ingest_candidates`` (which a job may
-    persist, in which case no ``id_source`` is needed)."""
-    objs = assign_document_ids(cands.where(F.col("kind") == OBJECT), id_source)
-    docs = objs.where(F.col("kept")).select(
+def stored_documents(objs: DataFrame) -> DataFrame:
+    """Candidates with their ``_id``, in the layout of the collection."""
+    return objs.select(
         "_id",
         "message_id",
         string_at(F.col("doc"), EVENT_TYPE).alias("event_type"),
         F.col("text").alias("raw"),
         F.col("publish_time").alias("published_at"),
     )
+
+
+def ingest_from_candidates(
+    cands: DataFrame, path: str = "topic_messages", id_source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` over the output of ``ingest_candidates`` (which a job may
+    persist, in which case no ``id_source`` is needed)."""
+    objs = assign_document_ids(cands.where(F.col("kind") == OBJECT), id_source)
+    docs = stored_documents(objs.where(F.col("kept")))
     malformed = cands.where(F.col("kind") != OBJECT).select(
         "message_id",
         "data",

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandflow.functions.json import OBJECT
 from brandflow.operators import brands as B
 from brandflow.operators import collection as C
 from brandflow.operators import changefeed as CF
@@ -23,6 +24,7 @@ from brandflow.operators import consume as K
 from brandflow.operators import documents as D
 from brandflow.operators import events as E
 from brandflow.operators import history as H
+from brandflow.operators.membership import possible_matches
 from brandflow.sources.tables import append
 from brandflow.session import materialized
 from brandflow.sources.versions import read_current, write_version
@@ -44,7 +46,7 @@ def _not_yet_written(df: DataFrame, path: str, *key: str) -> DataFrame:
         written = df.sparkSession.read.parquet(path).select(key)
     except AnalysisException:
         return df
-    return df.join(written, key, "left_anti").select(df.columns)
+    return df.join(possible_matches(written, df, *key), key, "left_anti").select(df.columns)
 
 
 def publish(
@@ -98,6 +100,50 @@ def _store(cands: DataFrame, collection_path: str, rejects_path: str) -> None:
     append(free.withColumn("inserted_at", F.current_timestamp()), collection_path)
 
 
+def continue_ingest(
+    spark: SparkSession, known: DataFrame, messages: DataFrame, collection_path: str, rejects_path: str
+) -> DataFrame:
+    """Ingest into a collection that already holds documents.
+
+    ``known`` has ``message_id`` and ``_id`` of every document that was ever stored,
+    and whether it is still there (``current``); what earlier runs appended to
+    ``collection_path`` counts as well.  Returns the ``outcome`` of each message with a
+    document: ``already_stored`` (then or now deleted), ``id_taken`` (its supplied
+    ``_id`` is another document's; it goes to the rejects) or ``stored``, with its
+    ``_id``.  Of the known documents only those that may match are shuffled.
+    """
+    cands = D.ingest_candidates(messages).where(F.col("kind") == OBJECT).persist(_KEEP)
+    known = known.select("message_id", "_id", "current")
+    try:
+        spark.catalog.refreshByPath(collection_path)
+        known = known.union(spark.read.parquet(collection_path).select("message_id", "_id", F.lit(True)))
+    except AnalysisException:
+        pass
+    before = possible_matches(known.select("message_id"), cands, "message_id")
+    fresh = D.assign_document_ids(cands.join(before, "message_id", "left_anti"))
+    supplied = fresh.where("supplied").select("_id")
+    held = possible_matches(known.where("current").select("_id"), supplied, "_id").distinct()
+    free = ~F.col("supplied") | (F.col("kept") & F.col("held").isNull())
+    judged = fresh.join(held.withColumn("held", F.lit(True)), "_id", "left").select(
+        "message_id", "_id", F.when(free, "stored").otherwise("id_taken").alias("outcome")
+    )
+    # Decided before anything is written, since the collection is read for it.
+    judged = materialized(judged)
+    texts = cands.join(judged, "message_id")
+    _append_new(D.collision_rejects(texts.where("outcome = 'id_taken'")), rejects_path)
+    documents = D.stored_documents(texts.where("outcome = 'stored'"))
+    append(documents.withColumn("inserted_at", F.current_timestamp()), collection_path)
+    result = materialized(
+        cands.select("message_id").join(judged, "message_id", "left").select(
+            "message_id",
+            F.when(F.col("outcome") == "stored", F.col("_id")).alias("_id"),
+            F.coalesce("outcome", F.lit("already_stored")).alias("outcome"),
+        )
+    )
+    cands.unpersist()
+    return result
+
+
 def recover(spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str) -> DataFrame:
     """Store the documents of messages that ingest rejects only for loose JSON.
 

@@ -51,9 +51,9 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Collection snapshots, one row per (_id, snapshot): repeated rows are copies."""
+    """Collection snapshots: the table holds each document once per snapshot."""
     configure(spark)
-    return read_snapshots(spark, table_path(folder, "brand_documents")).dropDuplicates(["_id", "snapshot"])
+    return read_snapshots(spark, table_path(folder, "brand_documents"))
 
 
 def change_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,6 +445,15 @@ def document_version_history(spark, folder):
 
 # ---- collection and change topic together ---------------------------------------------
 
+def ingest_into_collection(spark, folder):
+    """Continue the ingest where the newest snapshot of the collection left off."""
+    out = run_dir(spark, "ingest_into_collection")
+    docs = snapshots(spark, folder)
+    newest = docs.agg(F.max("snapshot")).scalar()
+    known = docs.select("message_id", "_id", (F.col("snapshot") == newest).alias("current"))
+    return jobs.continue_ingest(spark, known, topic(spark, folder), f"{out}/collection", f"{out}/rejects")
+
+
 def change_capture_gaps(spark, folder):
     return H.capture_gaps(snapshots(spark, folder), collection_changes(spark, folder))
 

@@ -8,9 +8,10 @@ import json
 from pyspark.sql import functions as F
 
 from brandflow.functions.loose_json import with_mended_object
+from brandflow.operators.membership import possible_matches
 from brandflow.plans import jobs, queries
 
-from brute_force import decoded, distinct_messages, kind
+from brute_force import decoded, distinct_messages, kind, objects
 
 
 def mended(spark, texts):
@@ -66,3 +67,42 @@ def test_recovered_messages_join_the_collection_once(spark, small, odd, scratch)
         sizes = [spark.read.parquet(p).count() for p in paths]
         jobs.recover(spark, topic, *paths)
         assert [spark.read.parquet(p).count() for p in paths] == sizes and sizes[0] > ingested
+
+
+def test_ingest_continues_into_a_collection(spark, small, odd, scratch):
+    for folder in (small, odd):
+        docs = queries.snapshots(spark, folder)
+        newest = docs.agg(F.max("snapshot")).first()[0]
+        rows = docs.select("message_id", "_id", "snapshot").collect()
+        stored, taken = {r.message_id for r in rows}, {r._id for r in rows if r.snapshot == newest}
+        expected = {}
+        for message, (r, doc) in sorted(objects(folder).items(), key=lambda x: (x[1][0]["publish_time"], x[0])):
+            supplied = doc.get("_id") if isinstance(doc.get("_id"), str) else None
+            if message in stored:
+                expected[message] = "already_stored"
+            elif supplied in taken:
+                expected[message] = "id_taken"
+            else:
+                expected[message] = "stored"
+                taken |= {supplied} - {None}
+        known = docs.select("message_id", "_id", (F.col("snapshot") == newest).alias("current"))
+        paths = [f"{scratch}/{'odd' if folder is odd else 'small'}-{name}" for name in ("more", "refused")]
+        run = lambda: jobs.continue_ingest(spark, known, queries.topic(spark, folder), *paths).collect()
+        found = run()
+        assert {r.message_id: r.outcome for r in found} == expected and len(found) == len(expected)
+        ids = [r._id for r in found if r.outcome == "stored"]
+        assert len(set(ids)) == len(ids) == spark.read.parquet(paths[0]).count() > 0
+        assert all((r._id is None) == (r.outcome != "stored") for r in found)
+        again = {r.message_id: r.outcome for r in run()}
+        assert again == {m: "already_stored" if o == "stored" else o for m, o in expected.items()}
+        assert spark.read.parquet(paths[0]).count() == len(ids)
+        assert spark.read.parquet(paths[1]).count() == list(expected.values()).count("id_taken")
+
+
+def test_possible_matches_miss_none(spark):
+    table = spark.range(-5000, 5000).selectExpr("id", "cast(id % 7 as string) as part", "'x' as other")
+    wanted = table.where("id % 100 = 3").select("id", "part")
+    likely = possible_matches(table, wanted, "id", "part")
+    assert likely.columns == table.columns and likely.count() < 200
+    assert likely.join(wanted, ["id", "part"]).count() == wanted.count()
+    assert possible_matches(table, wanted.limit(0), "id").count() == 0
