@@ -165,17 +165,13 @@ def read_since(messages: DataFrame, since) -> DataFrame:
     )
 
 
-def observe_ingest_counts(messages: DataFrame) -> DataFrame:
-    """Per UTC publish day: deliveries read, distinct messages, stored and rejected."""
-    kinds = parsed_deliveries(messages).groupBy("message_id").agg(
-        F.any_value("kind").alias("kind"),
-        F.min("publish_time").alias("publish_time"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+def daily_ingest_counts(candidates: DataFrame) -> DataFrame:
+    """Per UTC publish day: deliveries read, distinct messages, and how many of those
+    hold a document or are rejected; from the messages that ingest has parsed."""
     return (
-        kinds.groupBy(F.to_date("publish_time").alias("day"))
+        candidates.groupBy(F.to_date("publish_time").alias("day"))
         .agg(
-            F.sum("rows").alias("read"),
+            F.sum("deliveries").alias("read"),
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("kind") == OBJECT).alias("stored"),
         )
@@ -183,7 +179,6 @@ def observe_ingest_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-
 # Reference SQL (DuckDB, tables as views under their names) for the reports
 # above that need no JSON parsing.
 DELIVERY_ATTEMPT_HISTOGRAM_SQL = """

@@ -9,11 +9,12 @@ from what it wrote.  Work shared by several outputs is persisted once
 
 from __future__ import annotations
 
+import uuid
 from typing import Mapping
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brandflow.functions.json import OBJECT
@@ -24,6 +25,7 @@ from brandflow.operators import consume as K
 from brandflow.operators import documents as D
 from brandflow.operators import events as E
 from brandflow.operators import history as H
+from brandflow.operators import messages as M
 from brandflow.operators.membership import possible_matches
 from brandflow.sources.tables import append
 from brandflow.session import materialized
@@ -32,11 +34,16 @@ from brandflow.sources.versions import read_current, write_version
 _KEEP = StorageLevel.MEMORY_AND_DISK
 
 
-def _append_new(df: DataFrame, path: str, *key: str) -> None:
+def _append_new(df: DataFrame, path: str, *key: str, counted: Observation | None = None) -> None:
     """Append the rows whose ``key`` (the message id, if none is named) the table
     at ``path`` lacks, so that running a job again over the same input, whole or
-    after a failure between two outputs, adds nothing twice."""
-    append(_not_yet_written(df, path, *key), path)
+    after a failure between two outputs, adds nothing twice.  ``counted`` gets the
+    number of ``rows`` appended."""
+    append(_observed(_not_yet_written(df, path, *key), counted), path)
+
+
+def _observed(df: DataFrame, counted: Observation | None) -> DataFrame:
+    return df if counted is None else df.observe(counted, F.count(F.lit(1)).alias("rows"))
 
 
 def _not_yet_written(df: DataFrame, path: str, *key: str) -> DataFrame:
@@ -89,15 +96,21 @@ def ingest(
     return spark.read.parquet(collection_path).drop("inserted_at")
 
 
-def _store(cands: DataFrame, collection_path: str, rejects_path: str) -> None:
+def _store(
+    cands: DataFrame,
+    collection_path: str,
+    rejects_path: str,
+    stored: Observation | None = None,
+    rejected: Observation | None = None,
+) -> None:
     """Append the documents among ``cands`` to the collection, and all others to the rejects."""
     docs, rejects = D.ingest_from_candidates(cands)
     docs = _not_yet_written(docs, collection_path)
     free = _not_yet_written(docs, collection_path, "_id")
     taken = docs.join(free, "message_id", "left_anti").select("message_id", "_id")
     taken = D.collision_rejects(cands.join(taken, "message_id"))
-    _append_new(rejects.union(taken), rejects_path)
-    append(free.withColumn("inserted_at", F.current_timestamp()), collection_path)
+    _append_new(rejects.union(taken), rejects_path, counted=rejected)
+    append(_observed(free, stored).withColumn("inserted_at", F.current_timestamp()), collection_path)
 
 
 def continue_ingest(
@@ -291,15 +304,20 @@ def restore(spark: SparkSession, documents: DataFrame, changes: DataFrame, as_of
 
 
 def observe_ingest(
-    spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str
+    spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str, counts_path: str
 ) -> tuple[DataFrame, dict]:
-    """Run ingest with ``DataFrame.observe`` counters: rows read, stored, rejected."""
-    from pyspark.sql import Observation
-
-    obs = Observation("ingest_counts")
-    observed = messages.observe(obs, F.count(F.lit(1)).alias("read"))
-    stored = ingest(spark, observed, collection_path, rejects_path)
-    metrics = dict(obs.get)
-    metrics["stored"] = stored.count()
-    metrics["rejected"] = spark.read.parquet(rejects_path).count()
-    return stored, metrics
+    """Run ingest and publish its counts.
+
+    Appends a row for each publish day to the table at ``counts_path``, under an id
+    of its own for each ``run``.  Returns the rows of this run, and how many
+    deliveries it ``read`` and how many documents it newly ``stored`` and messages it
+    newly ``rejected``, as counted while they were written.
+    """
+    stored, rejected, run = Observation(), Observation(), uuid.uuid4().hex
+    cands = D.ingest_candidates(messages).persist(_KEEP)
+    _store(cands, collection_path, rejects_path, stored, rejected)
+    append(M.daily_ingest_counts(cands).withColumn("run", F.lit(run)), counts_path)
+    cands.unpersist()
+    counts = spark.read.parquet(counts_path).where(F.col("run") == run).drop("run")
+    read = counts.agg(F.coalesce(F.sum("read"), F.lit(0))).first()[0]
+    return counts, {"read": read, "stored": stored.get["rows"], "rejected": rejected.get["rows"]}

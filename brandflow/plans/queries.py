@@ -112,10 +112,9 @@ def rejects_by_producer(spark, folder):
 
 
 def observe_ingest_counts(spark, folder):
+    """Counts of one run of the ingest job, as the run itself published them."""
     out = run_dir(spark, "observe_ingest_counts")
-    messages = topic(spark, folder)
-    jobs.observe_ingest(spark, messages, f"{out}/collection", f"{out}/rejects")
-    return M.observe_ingest_counts(messages)
+    return jobs.observe_ingest(spark, topic(spark, folder), f"{out}/collection", f"{out}/rejects", f"{out}/counts")[0]
 
 
 def parse_documents(spark, folder):
