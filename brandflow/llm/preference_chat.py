@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+_MARK = r"<(\\*)\|(im_start|im_end)\|>"
+
+
+def _as_text(said: Column) -> Column:
+    """What was said, with a backslash in each of the markup's marks, so that no text can end its turn.
+    A mark that has backslashes gets one more; taking one off gives the text back."""
+    return F.regexp_replace(said, _MARK, r"<$1\\|$2|>")
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """One turn in the chat markup; a null text is empty."""
-    return F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(TURN_END))
+    """One turn in the chat markup, whose marks are escaped in role and text."""
+    return F.concat(F.lit(TURN_START), _as_text(role), F.lit("\n"), _as_text(text), F.lit(TURN_END))
 
 
 def _turns(side: str) -> Column:
