@@ -397,12 +397,13 @@ def hourly_event_counts_stream(
     out_path: str,
     checkpoint: str,
     lateness: str = "2 hours",
-    ahead: str = "1 day",
+    ahead: str = "10 minutes",
 ) -> DataFrame:
     """Events and distinct brands per event-time hour and event type.
 
-    Events dated more than ``ahead`` after they were published are left out:
-    one faulty producer must not move the watermark past everybody's events.
+    Events dated more than ``ahead`` after they were published, as by a producer
+    that sends local time as UTC, must not move the watermark past everybody's
+    events.  They are not counted but kept whole in ``<out_path>_ahead``.
 
     With a watermark ``lateness`` behind the newest event time, each hour is
     emitted once when it closes and its state is then dropped; events later
@@ -412,11 +413,16 @@ def hourly_event_counts_stream(
     """
     configure(spark)
     use_rocksdb_state(spark)
-    objs = with_event_members(with_body(messages)).where(
-        (F.col("kind") == OBJECT)
-        & F.col("event_time").isNotNull()
-        & (F.col("event_time") <= F.col("publish_time") + F.expr(f"interval {ahead}"))
+    timed = with_event_members(with_body(messages)).where((F.col("kind") == OBJECT) & F.col("event_time").isNotNull())
+    in_time = F.col("event_time") <= F.col("publish_time") + F.expr(f"interval {ahead}")
+    run_until_caught_up(
+        timed.where(~in_time)
+        .select("message_id", "publish_time", "event_time", "event_type", "brand_id", "text")
+        .writeStream.format("parquet")
+        .option("path", f"{out_path}_ahead")
+        .option("checkpointLocation", f"{checkpoint}_ahead")
     )
+    objs = timed.where(in_time)
     per_brand = (
         objs.withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["message_id"])

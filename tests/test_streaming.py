@@ -7,8 +7,10 @@ checkpoint of the first.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -257,6 +259,29 @@ def test_hourly_stream_counts_brands_exactly(spark, odd, scratch):
     assert complete > 0
 
 
+def test_events_dated_ahead_close_no_hour(spark, scratch):
+    # Messages made up for this test: one an hour, and one dated 20 hours ahead.
+    def arrive(part, hours, shift=0):
+        rows = []
+        for hour in hours:
+            event = {"eventMetadata": {"eventType": "X", "eventTimestamp": f"2026-01-0{1 + (hour + shift) // 24}T{(hour + shift) % 24:02}:00:00Z"}}
+            rows.append((f"m{hour}-{shift}", bytearray(json.dumps(event).encode()), {}, datetime(2026, 1, 1, hour, 1), 1))
+        spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.parquet(f"{scratch}/topic/{part}")
+
+    def run():
+        stream = read_stream(spark, f"{scratch}/topic/*", schemas.MESSAGE)
+        return SJ.hourly_event_counts_stream(spark, stream, f"{scratch}/hourly", f"{scratch}/checkpoint")
+
+    arrive(1, range(3))
+    arrive(2, [2], 20)
+    run()
+    arrive(3, range(3, 12))
+    run()
+    arrive(4, [13])
+    assert sorted(r.window_start.hour for r in run().collect()) == list(range(11))
+    assert [r.message_id for r in spark.read.parquet(f"{scratch}/hourly_ahead").collect()] == ["m2-20"]
+
+
 def test_capture_can_run_continuously(spark, small, scratch):
     out = os.path.join(scratch, "out")
     stream = read_stream(spark, f"{small}/brand_documents*.parquet", schemas.SNAPSHOT_DOCUMENT)
