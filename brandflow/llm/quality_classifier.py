@@ -124,14 +124,13 @@ def fit_quality(labelled: DataFrame, label: str = "quality", ridge: float = 1e-3
 def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
     """``features`` with a ``score`` from 0 to 1 in place of the statistics."""
     shared = features.sparkSession.sparkContext.broadcast(model)
-    rest = [c for c in features.columns if c not in FEATURES]
 
-    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shared.value.score(_matrix(batch))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], pa.array(found)], [*rest, "score"])
+    # Only the statistics go to Python; texts that come along stay where they are.
+    @F.arrow_udf("double")
+    def score(*columns: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(np.column_stack([x.to_numpy(zero_copy_only=False) for x in columns])))
 
-    return features.mapInArrow(scores, features.select(*rest).schema.add("score", "double"))
+    return features.withColumn("score", score(*FEATURES)).drop(*FEATURES)
 
 
 def held_out(doc_id: str = "doc_id"):
