@@ -24,8 +24,15 @@ from brandflow.sources.tables import table_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 1,000 rows at a time: with Spark's 10,000, the copies of a
+    batch on both sides take several hundred MB of each executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    _in_small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     scored = classify_quality(docs, labels, carry=tuple(COLUMNS[1:]))
     return scored.where("predicted = 1").select(COLUMNS)
@@ -33,6 +40,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and those without an id."""
+    _in_small_batches(spark)
     kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id")
     one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return one_each.unionByName(docs.where("doc_id is null")).select(COLUMNS)
@@ -40,6 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words and more that stood earlier in the corpus; all else stays as it was written."""
+    _in_small_batches(spark)
     cleaned = remove_repeated_passages(docs, carry=["lang", "source"]).withColumn("text", F.col("cut_text"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
@@ -64,6 +73,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    _in_small_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     encoded = encode_texts(docs, ranks, carry=("doc_id", "source", "text"))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
