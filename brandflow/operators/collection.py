@@ -226,17 +226,24 @@ def capture_changes(documents: DataFrame, prefix: str, database: str, collection
     return reads.unionByName(later)
 
 
-def change_messages(changes: DataFrame, prefix: str, database: str, collection: str) -> DataFrame:
+def change_messages(
+    changes: DataFrame, prefix: str, database: str, collection: str, place: Optional[tuple[Column, Column]] = None
+) -> DataFrame:
     """Change rows as messages for the change topic: a JSON envelope body, the
     document key as ordering key and a message id stable across reruns.
 
     ``source`` says where and when a change happened; its time and, at equal
     times, its snapshot number (``ord``) order the changes of a document, so the
-    collection can be rebuilt from the messages in any order of arrival.
+    collection can be rebuilt from the messages in any order of arrival.  ``place``
+    gives another time (in microseconds) and number, which then count in the id.
     """
+    change_us, number = place or (F.col("ts_ms") * 1000, F.col("snapshot"))
+    named = [F.col("topic"), F.col("_id"), F.col("snapshot").cast("string"), F.col("op")]
+    if place:
+        named += [change_us.cast("string"), number.cast("string")]
     source = F.struct(
-        (F.col("ts_ms") * 1000).alias("ts_us"),
-        F.col("snapshot").alias("ord"),
+        change_us.alias("ts_us"),
+        number.alias("ord"),
         F.lit(database).alias("db"),
         F.lit(collection).alias("collection"),
         F.lit(prefix).alias("name"),
@@ -259,9 +266,7 @@ def change_messages(changes: DataFrame, prefix: str, database: str, collection:
         )
     )
     return changes.select(
-        F.sha2(F.concat_ws(":", F.col("topic"), F.col("_id"), F.col("snapshot").cast("string"), F.col("op")), 256).alias(
-            "message_id"
-        ),
+        F.sha2(F.concat_ws(":", *named), 256).alias("message_id"),
         change_key(F.col("_id")).alias("ordering_key"),
         F.encode(envelope, "UTF-8").alias("data"),
         F.timestamp_millis(F.col("ts_ms")).alias("publish_time"),

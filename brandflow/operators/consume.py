@@ -93,6 +93,28 @@ def redeliver_nacks(deliveries: DataFrame, max_attempts: int = 5) -> tuple[DataF
     return summary, nacked(retries)
 
 
+PENDING_RETRY = "message_id string, data binary, publish_time timestamp, attempt int"
+
+
+def retry_steps(pending: DataFrame, now_us: int, max_attempts: int, delay_seconds: float) -> tuple[DataFrame, DataFrame]:
+    """The offers of nacked messages that are due by ``now_us``, and the messages that
+    have more to come.
+
+    ``pending`` has the columns of ``PENDING_RETRY``; ``attempt`` is the last one that was
+    made.  The first is the publication itself, and each later one follows the one
+    before it after a wait that doubles, from ``delay_seconds`` on.
+    """
+    published = F.unix_micros("publish_time")
+    due = [round(delay_seconds * 1_000_000) * (2 ** (n - 1) - 1) for n in range(1, max_attempts + 1)]
+    steps = F.array(*[F.struct(F.lit(n).alias("attempt"), (published + wait).alias("due_us")) for n, wait in enumerate(due, 1)])
+    timed = pending.withColumn("made", F.size(F.filter(steps, lambda x: x["due_us"] <= now_us)))
+    offers = timed.select(
+        "message_id", "data", F.explode(F.slice(steps, F.col("attempt") + 1, F.greatest(F.col("made") - F.col("attempt"), F.lit(0)))).alias("step")
+    ).select("message_id", "data", "step.attempt", F.timestamp_micros("step.due_us").alias("due_at"))
+    waiting = timed.where(F.col("made") < max_attempts)
+    return offers, waiting.select("message_id", "data", "publish_time", F.greatest("made", "attempt").alias("attempt"))
+
+
 def dead_letter(deliveries: DataFrame, max_attempts: int = 5) -> DataFrame:
     """Messages with a failing delivery at or beyond ``max_attempts``."""
     checked = check_deliveries(deliveries)

@@ -169,3 +169,38 @@ def capture_gaps(documents: DataFrame, changes: DataFrame) -> DataFrame:
         log.select(*key, proof).distinct(), [*key, "proof"], "left_anti"
     )
     return gaps.join(counts, key, "left").select(*key, "op", F.coalesce("captured", F.lit(0).cast("long")).alias("captured"))
+
+
+def topic_repairs(documents: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that a collection's topic lacks to lead from each snapshot to the next.
+
+    A snapshot's documents and the changes up to the next one give a view of that
+    one.  A row for each document that the view lacks (``c``), has in vain (``d``) or
+    holds with another JSON value (``u``), with its text in the snapshot as ``after``.
+    A repair happens at ``change_us``, the time of the snapshot, and ``ord`` puts it
+    behind all changes of that moment.  Only ids, places and digests are compared.
+    """
+    digest = lambda text: computed_once(F.coalesce(_value_digest(text), F.sha2(F.coalesce(text, F.lit("")), 256)))
+    times = documents.groupBy("snapshot").agg(F.unix_micros(F.max("snapshot_at")).alias("at"))
+    # One entry for each snapshot, in order.
+    taken = times.agg(F.array_sort(F.collect_list(F.struct("snapshot", "at")))).scalar()
+    first_where = lambda holds: F.get(F.filter("taken", holds), F.lit(0))
+    no_text, no_change = F.lit(None).cast("string"), F.lit(None).cast("struct<change_us:long,ord:long,op_rank:int,op:string,value:string>")
+    held = documents.select("_id", "snapshot", taken.alias("taken"), digest(F.col("document")).alias("value"))
+    own = F.struct(F.col("snapshot"), F.col("value").alias("new"), no_text.alias("old"), no_change.alias("last"))
+    following = first_where(lambda x: x["snapshot"] > F.col("snapshot"))["snapshot"]
+    later = F.struct(following.alias("snapshot"), no_text.alias("new"), F.col("value").alias("old"), no_change.alias("last"))
+    sides = held.select("_id", F.explode(F.array(own, later)).alias("side")).select("_id", "side.*")
+    log = placed_changes(changes, digest(F.col("after")).alias("value")).withColumn("taken", taken)
+    seen = first_where(lambda x: x["at"] >= F.col("change_us"))["snapshot"]
+    log = log.select("_id", seen.alias("snapshot"), no_text.alias("new"), no_text.alias("old"), F.struct(*PLACE, "op", "value").alias("last"))
+    states = sides.union(log).where(F.col("snapshot") > F.get(taken, F.lit(0))["snapshot"])
+    states = states.groupBy("_id", "snapshot").agg(*[F.max(c).alias(c) for c in ("new", "old", "last")])
+    view = F.when(F.col("last").isNull(), F.col("old")).when(F.col("last.op") != "d", F.col("last.value"))
+    op = F.when(view.isNull(), F.when(F.col("new").isNotNull(), "c")).when(F.col("new").isNull(), "d").when(view != F.col("new"), "u")
+    wrong = states.withColumns({"op": op, "taken": taken}).where("op is not null")
+    at = first_where(lambda x: x["snapshot"] == F.col("snapshot"))["at"]
+    number = F.when(F.col("last.change_us") == F.col("change_us"), F.col("last.ord") + 1).otherwise(F.lit(0)).cast("long")
+    wrong = wrong.withColumn("change_us", at).select("_id", "snapshot", "op", "change_us", number.alias("ord"))
+    texts = documents.select("_id", "snapshot", F.col("document").alias("after"))
+    return wrong.join(texts, ["_id", "snapshot"], "left").select("_id", "snapshot", "op", "after", "change_us", "ord")

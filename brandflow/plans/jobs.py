@@ -77,6 +77,39 @@ def publish(
     return spark.read.parquet(receipts_path)
 
 
+def publish_once(
+    spark: SparkSession,
+    requests: DataFrame,
+    topic_path: str,
+    rejects_path: str,
+    receipts_path: str,
+    topic: str = "brand-events",
+    source: str = E.DEFAULT_SOURCE,
+) -> DataFrame:
+    """Bulk publish in which requests that carry the same event id give one message.
+
+    The receipts tell which request was published for each event.  Later runs read
+    them, so an event that is sent again after days is a repeated one too.
+    """
+    outcome = E.outcomes(requests, with_paths=True).persist(_KEEP)
+    try:
+        spark.catalog.refreshByPath(receipts_path)
+        published = spark.read.parquet(receipts_path).where("outcome = 'published'").select("message_id", "first_request_id")
+    except AnalysisException:
+        published = spark.createDataFrame([], "message_id string, first_request_id long")
+    # Decided before anything is written, since the receipts are read for it.
+    judged = materialized(E.first_requests(outcome, published, topic))
+    repeated = judged.where("outcome = 'repeated'").select("request_id")
+    sent = outcome.where(F.col("error_code").isNull()).join(repeated, "request_id", "left_anti")
+    messages = E.to_messages(sent, topic, source).drop("message_id")
+    chosen = judged.where("outcome = 'published'").select("request_id", "message_id")
+    _append_new(messages.join(chosen, "request_id").drop("request_id"), topic_path)
+    _append_new(E.publish_rejects(outcome), rejects_path)
+    _append_new(judged, receipts_path, "request_id")
+    outcome.unpersist()
+    return spark.read.parquet(receipts_path)
+
+
 def require_event_type(spark: SparkSession, requests: DataFrame, rejects_path: str) -> DataFrame:
     """Tell readable events with an event type from those without; the latter also
     go to the rejects table with their error."""
@@ -303,6 +336,34 @@ def restore(spark: SparkSession, documents: DataFrame, changes: DataFrame, as_of
     return read_current(spark, table_path)
 
 
+def repair_changes(
+    spark: SparkSession,
+    documents: DataFrame,
+    changes: DataFrame,
+    change_topic_path: str,
+    prefix: str,
+    database: str,
+    collection: str,
+) -> DataFrame:
+    """Append to the change topic what it lacks to agree with every snapshot.
+
+    ``changes`` is what the topic holds, be it at ``change_topic_path`` or elsewhere.
+    Returns the missing changes; once they are on the topic there are none.
+    """
+    found = materialized(H.topic_repairs(documents, changes))
+    rows = found.withColumns(
+        {
+            "ts_ms": F.floor(F.col("change_us") / 1000),
+            "topic": F.lit(C.topic_name(prefix, database, collection)),
+            "updated_fields": F.lit(None).cast("map<string,string>"),
+            "removed_fields": F.lit(None).cast("array<string>"),
+        }
+    )
+    place = F.col("change_us"), F.col("ord")
+    _append_new(C.change_messages(rows, prefix, database, collection, place), change_topic_path)
+    return found.select("_id", "snapshot", "op", "after")
+
+
 def observe_ingest(
     spark: SparkSession, messages: DataFrame, collection_path: str, rejects_path: str, counts_path: str
 ) -> tuple[DataFrame, dict]:

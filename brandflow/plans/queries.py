@@ -221,6 +221,10 @@ def brand_state_as_of(spark, folder):
     return B.brand_state_as_of(t, _mid_publish_time(t))
 
 
+def brand_status_daily(spark, folder):
+    return B.brand_status_daily(topic(spark, folder))
+
+
 def status_transitions(spark, folder):
     return B.status_transitions(topic(spark, folder))
 
@@ -328,6 +332,13 @@ def publish_events(spark, folder):
     )
 
 
+def publish_once(spark, folder):
+    out = run_dir(spark, "publish_once")
+    return jobs.publish_once(
+        spark, requests(spark, folder), f"{out}/topic", f"{out}/rejects", f"{out}/receipts", TOPIC
+    )
+
+
 def classify_errors(spark, folder):
     outcome = E.outcomes(requests(spark, folder), with_paths=True)
     return E.classify_errors(outcome, "publish_requests")
@@ -461,3 +472,16 @@ def restore_collection_as_of(spark, folder, as_of="2026-03-15T00:00:00Z"):
     out = run_dir(spark, "restore_collection_as_of")
     moment = F.lit(as_of).cast("timestamp")
     return jobs.restore(spark, snapshots(spark, folder), collection_changes(spark, folder), moment, f"{out}/restored")
+
+
+def repair_change_topic(spark, folder):
+    out = run_dir(spark, "repair_change_topic")
+    return jobs.repair_changes(
+        spark,
+        snapshots(spark, folder),
+        collection_changes(spark, folder),
+        f"{out}/change_topic",
+        CDC_PREFIX,
+        DATABASE,
+        COLLECTION,
+    )

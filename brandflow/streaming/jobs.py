@@ -324,6 +324,57 @@ def relay_stream(
     return out.select("source_message_id", F.decode("data", "UTF-8").alias("body"))
 
 
+OFFER = "message_id string, data binary, attempt int, due_at timestamp"
+
+
+def redelivery_stream(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    retry_path: str,
+    pending_path: str,
+    checkpoint: str,
+    max_attempts: int = 5,
+    delay_seconds: float = 10,
+    poll_every: Optional[str] = None,
+):
+    """Offer each nacked message again after growing waits, up to ``max_attempts``.
+
+    The topic's clock is the latest publish time seen.  An offer is appended to
+    ``retry_path`` in the micro-batch that takes the clock to its due time; a message
+    that comes late gets at once what is due already.  Each micro-batch leaves the
+    messages that still wait, and the clock, in a partition of ``pending_path``, and
+    the next one starts from it, also after a restart.  Only the ids of nacked
+    messages stay in the state store, so that no redelivery starts a second schedule.
+    """
+    configure(spark)
+    use_rocksdb_state(spark)
+    failing = K.check_deliveries(deliveries).where(~F.col("ack"))
+    failing = failing.select("message_id", "data", "publish_time", F.lit(1).alias("attempt")).dropDuplicates(["message_id"])
+    # Rows without a message (attempt 0) carry the clock.
+    clock = lambda time: [F.lit(None).cast("string").alias("message_id"), F.lit(None).cast("binary").alias("data"), time, F.lit(0).alias("attempt")]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = batch
+        if batch_id > 0:
+            before = spark.read.schema(K.PENDING_RETRY).parquet(f"{pending_path}/{BATCH}={batch_id - 1}")
+            known = known.unionByName(before)
+        known = known.persist(_KEEP)
+        now_us = known.agg(F.unix_micros(F.max("publish_time"))).first()[0]
+        if now_us is not None:
+            offers, waiting = K.retry_steps(known.where("attempt > 0"), now_us, max_attempts, delay_seconds)
+            write_batch(offers, retry_path, batch_id)
+            now = spark.range(1).select(*clock(F.timestamp_micros(F.lit(now_us)).alias("publish_time")))
+            write_batch(waiting.unionByName(now), pending_path, batch_id)
+        known.unpersist()
+
+    rows = failing.unionByName(deliveries.select(*clock(F.col("publish_time"))))
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if poll_every is not None:
+        return start_polling(writer, poll_every)
+    run_until_caught_up(writer)
+    return read_batches(spark, retry_path, OFFER)
+
+
 def dead_letter_stream(
     spark: SparkSession,
     deliveries: DataFrame,
