@@ -1,9 +1,11 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections.
 
 A paragraph is a stretch up to the next sentence mark, bar or line end, at most
-48 characters long; 16 paragraphs make a section.  The root tells equal texts
-from different ones, sections and paragraphs show where two texts differ, and
-the share of equal paragraphs tells how alike they are.
+48 characters long.  A section ends after each paragraph whose hash is a multiple of
+16, so sections are cut by what stands in them, and an insertion leaves those
+after it as they were.  The root tells equal texts from different ones, sections
+and paragraphs show where two texts differ, and the share of equal paragraphs
+tells how alike they are.
 """
 
 from __future__ import annotations
@@ -22,10 +24,14 @@ def paragraph_hashes(text: Column) -> Column:
 
 
 def section_hashes(paragraphs: Column) -> Column:
-    """A hash of every section of 16 paragraphs."""
-    numbers = F.sequence(F.lit(0), F.floor((F.size(paragraphs) - 1) / SECTION).cast("int"))
-    sections = F.transform(numbers, lambda i: F.xxhash64(F.slice(paragraphs, i * SECTION + 1, SECTION)))
-    return F.when(F.size(paragraphs) > 0, sections).otherwise(F.array().cast("array<bigint>"))
+    """A hash of every section, in order; one has 16 paragraphs on average."""
+    is_end = lambda x, i: (F.pmod(x, F.lit(SECTION)) == 0) | (i == F.size(paragraphs) - 1)
+    ends = F.array_compact(F.transform(paragraphs, lambda x, i: F.when(is_end(x, i), i + 1)))
+    before = F.concat(F.array(F.lit(0)), ends)
+    spans = F.filter(F.arrays_zip(before.alias("after"), ends.alias("end")), lambda span: span["end"].isNotNull())
+    return F.transform(
+        spans, lambda span: F.xxhash64(F.slice(paragraphs, span["after"] + 1, span["end"] - span["after"]))
+    )
 
 
 def _hex(value: Column, digits: int) -> Column:
@@ -45,10 +51,10 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def differing_sections(left: Column, right: Column) -> Column:
-    """Numbers, from 0, of the sections in which two texts' paragraph hashes differ."""
-    pairs = F.arrays_zip(section_hashes(left).alias("a"), section_hashes(right).alias("b"))
-    marked = F.transform(pairs, lambda pair, i: F.when(~pair["a"].eqNullSafe(pair["b"]), i))
-    return F.filter(marked, lambda i: i.isNotNull())
+    """Numbers, from 0, of the sections of the left text that the right one lacks."""
+    sections = section_hashes(left)
+    lacking = F.array_except(sections, section_hashes(right))
+    return F.array_compact(F.transform(sections, lambda x, i: F.when(F.array_contains(lacking, x), i)))
 
 
 def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,9 +2,9 @@
 
 Documents are ordered by a hash of their text, so equal texts stand side by
 side.  A sample weighted by size gives quantiles of that order as splitters;
-exact sizes of the ranges between them then show which are overfull (one text
-with very many copies), and those are cut again by document.  Whole ranges, in
-order, fill the shards.
+exact sizes of the ranges between them then show which are overfull.  There, texts
+whose copies fill a range by themselves are taken out and cut by document; all
+other texts stay whole.  Ranges and pieces, in order, fill the shards.
 """
 
 from __future__ import annotations
@@ -46,6 +46,22 @@ def _range_number(key: str, splitters: list[int]) -> Column:
     return F.when(stretch == 0, F.lit(0)).otherwise((stretch - 1) * 32 + within)
 
 
+def _cut_large_groups(rows: DataFrame, overfull: list[int], range_bytes: float) -> DataFrame:
+    """Number the pieces of each text in ``overfull`` ranges whose copies exceed
+    ``range_bytes``; as these can't be more than there are ranges, they fit on the driver."""
+    groups = rows.where(F.col("range").isin(overfull)).groupBy("range", "text_key").agg(F.sum("size").alias("size"))
+    pieces, next_part = [], {}
+    for number, text_key, size in sorted(tuple(row) for row in groups.where(F.col("size") > range_bytes).collect()):
+        first = next_part.get(number, 1)
+        n_pieces = int(size // range_bytes) + 1
+        next_part[number] = first + n_pieces
+        pieces.append((text_key, first, n_pieces))
+    cuts = rows.sparkSession.createDataFrame(pieces, "text_key long, first int, n_pieces int")
+    # The row key is uniform, so its remainders cut a group into equal pieces.
+    part = F.coalesce(F.col("first") + F.pmod("row_key", "n_pieces"), F.lit(0)).cast("int")
+    return rows.join(F.broadcast(cuts), "text_key", "left").withColumn("part", part).drop("first", "n_pieces")
+
+
 def _sizes(rows: DataFrame) -> list[tuple[int, int, int]]:
     """Each range's number pair and bytes, in order; as many rows as there are ranges."""
     return sorted(tuple(row) for row in rows.groupBy("range", "part").agg(F.sum("size")).collect())
@@ -56,8 +72,8 @@ def shard_by_size(docs: DataFrame, n_shards: int = 24, doc_id: str = "doc_id", t
 
     A row weighs the UTF-8 bytes of its text plus 8.  Returns ``doc_id``,
     ``size``, ``text_crc32``, ``shard`` and ``slot`` (0, 1, ... within a shard).
-    Equal texts share a shard unless a shard's edge must cut a group with very
-    many copies.  A null text counts as empty in ``size`` and ``text_crc32``.  Rows without an
+    Equal texts share a shard unless their copies fill a 64th of one and its edge
+    falls among them.  A null text counts as empty in ``size`` and ``text_crc32``.  Rows without an
     id or with a repeated one are placed like any other; slots are unique
     either way.
     """
@@ -77,9 +93,7 @@ def shard_by_size(docs: DataFrame, n_shards: int = 24, doc_id: str = "doc_id", t
     rows = rows.withColumn("part", F.lit(0))
     overfull = [number for number, _, size in _sizes(rows) if size * n_ranges > 2 * total]
     if overfull:
-        # The row key is uniform, so equal steps of it cut a range into equal parts.
-        in_overfull = F.array_contains(F.array(*[F.lit(x) for x in overfull]), F.col("range"))
-        rows = rows.withColumn("part", F.when(in_overfull, F.pmod("row_key", F.lit(n_ranges))).otherwise(0).cast("int"))
+        rows = _cut_large_groups(rows, overfull, total / n_ranges)
     sizes = _sizes(rows)
     ends = list(accumulate(size for _, _, size in sizes))
     edges = [total * shard / n_shards for shard in range(1, n_shards)]

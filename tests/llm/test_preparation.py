@@ -76,6 +76,18 @@ def test_shards_are_even_and_slots_gapless(documents, odd_texts):
     assert shard_by_size(documents([])).count() == 0
 
 
+def test_few_copies_stay_together_beside_many(documents):
+    many = [f"many copies of {i} " * 20 for i in range(7) for _ in range(700)]
+    pairs = [f"pair {i} " * 9 for i in range(4000)] * 2
+    shards, sizes = {}, [0] * 24
+    texts = many + pairs
+    for row in shard_by_size(documents(texts)).collect():
+        shards.setdefault(texts[row.doc_id], set()).add(row.shard)
+        sizes[row.shard] += row.size
+    assert max(sizes) < 1.1 * min(sizes)
+    assert all(len(found) == 1 for text, found in shards.items() if text.startswith("pair"))
+
+
 def test_targets_stop_at_twice_a_source():
     sources = [Source("a", 5, 10), Source("b", 2, 100), Source("c", 1, 100), Source("d", 5, 0)]
     set_targets(sources, 315)
@@ -100,11 +112,30 @@ def test_fingerprints_tell_equal_and_edited_texts(documents):
     rows = merkle.fingerprint_documents(documents([text, text, edited, None, "", "a"])).orderBy("doc_id").collect()
     prints = [row.fingerprint for row in rows]
     assert prints[0] == prints[1] and prints[3] == prints[4] and len(set(prints)) == 4
-    pair = documents([text]).select(
-        merkle.paragraph_hashes(F.lit(text)).alias("a"), merkle.paragraph_hashes(F.lit(edited)).alias("b")
+    like, sections, _ = compare(documents, text, edited)
+    # The edited sentence may have ended a section, whose rest the next one then takes in.
+    assert 0.97 < like < 1 and sections in ([sections[0]], [sections[0], sections[0] + 1])
+
+
+def compare(documents, left, right):
+    """Likeness of two texts, the left one's sections that the right one lacks, and how many it has."""
+    pair = documents([left]).select(
+        merkle.paragraph_hashes(F.lit(left)).alias("a"), merkle.paragraph_hashes(F.lit(right)).alias("b")
     )
-    like, sections = pair.select(merkle.likeness(F.col("a"), F.col("b")), merkle.differing_sections(F.col("a"), F.col("b"))).first()
-    assert 0.97 < like < 1 and sections == [40 // merkle.SECTION]
+    a, b = F.col("a"), F.col("b")
+    return pair.select(merkle.likeness(a, b), merkle.differing_sections(a, b), F.size(merkle.section_hashes(a))).first()
+
+
+def test_an_insertion_changes_its_section_only(documents):
+    sentences = [f"Sentence number {i} stands here. " for i in range(400)]
+    for place in (0, 170, 400):
+        longer = "".join(sentences[:place] + ["One more. "] + sentences[place:])
+        like, sections, count = compare(documents, longer, "".join(sentences))
+        assert like > 0.99 and 1 <= len(sections) <= 2 and count > 10
+        # The section with the insertion lies where the insertion is.
+        assert abs(sections[0] / count - place / 400) < 0.2
+    assert compare(documents, "", "a")[1:] == ([], 0)
+    assert compare(documents, "a", "")[1:] == ([0], 1)
 
 
 def test_said_marks_make_no_turns(spark):
