@@ -39,11 +39,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, and those without an id."""
+    """Keep the first document of each group of near-duplicates, and those without an id.
+
+    Different texts under one id are one document and stay together; of equal rows one stays.
+    """
     _in_small_batches(spark)
     kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id")
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(docs.where("doc_id is null")).select(COLUMNS)
+    docs = docs.select(COLUMNS)
+    return docs.join(kept, "doc_id", "left_semi").distinct().unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +63,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     takes only the beginning, the text ends there.  Documents without an id are
     returned once.
     """
-    mixed = mix_sources(docs).where("doc_id is not null").select("doc_id", "size", "taken")
-    rows = docs.join(mixed, "doc_id", "left")
+    # Different texts may share an id; each finds the words taken of a text of its size.
+    mixed = mix_sources(docs).where("doc_id is not null").groupBy("doc_id", "size").agg(F.max("taken").alias("taken"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = docs.withColumn("size", size).join(mixed, ["doc_id", "size"], "left")
     times = F.coalesce(F.ceil(F.try_divide("taken", "size")), F.when(F.col("doc_id").isNull(), 1).otherwise(0)).cast("int")
     rows = rows.withColumn("left", F.explode(F.expr("sequence(0, 1)"))).where(F.col("left") < times)
     words = (F.col("taken") - F.col("left") * F.col("size")).cast("int")
