@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from corpus_pipeline import COLUMNS, drop_repeated_passages, mix_to_weights
+from corpus_pipeline import COLUMNS, drop_repeated_passages, keep_one_of_each_group, mix_to_weights
 from brandflow.llm import suffix_dedup
 from brandflow.llm.near_dedup import near_duplicate_groups
 from brandflow.llm.substring_dedup import LAST, dealt_to_parts, remove_repeated_passages
@@ -73,6 +73,20 @@ def test_stages_keep_line_breaks_and_indentation(spark):
     assert all(row.text and whole[row.doc_id].startswith(row.text) for row in mixed)
 
 
+def test_stages_keep_different_texts_that_share_an_id(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(60 + at)) for at, name in enumerate("abcde")}
+    # Made-up rows: ids 1 and 2 have two texts each, one row comes twice, 3 is a near copy of 1's first text.
+    held = [(1, "a"), (1, "b"), (1, "b"), (2, "c"), (2, "d"), (3, "a"), (None, "e"), (None, "e")]
+    rows = [(i, texts[name] + (" more" if i == 3 else ""), "en", "s", 0) for i, name in held]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = keep_one_of_each_group(spark, docs, "")
+    found = sorted((row.doc_id or 0, row.text[0]) for row in kept.collect())
+    assert kept.columns == COLUMNS and found == [(0, "e"), (0, "e"), (1, "a"), (1, "b"), (2, "c"), (2, "d")]
+    mixed = mix_to_weights(spark, kept, "").collect()
+    assert all(sum(row.text == text for row in mixed) <= 2 for text in texts.values())
+    assert sum(row.doc_id is None for row in mixed) == 2
+
+
 def test_byte_strings_match_brute_force(documents, odd_texts):
     seen, expected = set(), {}
     for i, text in enumerate(odd_texts):
