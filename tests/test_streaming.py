@@ -7,12 +7,14 @@ checkpoint of the first.
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from brandflow import schemas
@@ -20,6 +22,7 @@ from brandflow.operators import activity as A
 from brandflow.operators import collection as C
 from brandflow.operators import consume as K
 from brandflow.operators import documents as D
+from brandflow.plans import streams as S
 from brandflow.sources.tables import read_collection, read_stream, read_topic, table_path
 from brandflow.streaming import jobs as SJ
 
@@ -297,3 +300,23 @@ def test_capture_can_run_continuously(spark, small, scratch):
     got = SJ.read_batches(spark, f"{out}/ch")
     key = lambda r: (r._id, r.snapshot, r.op)
     assert sorted(map(key, got.collect())) == sorted(map(key, batch.collect()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "brand_event_counts_stream",
+    ],
+)
+def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
+    """A micro-batch's fixed cost must not be paid for every file that waits."""
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for table in ("topic_messages", "publish_requests"):
+        _split(odd, table, tables, 5)
+    monkeypatch.setattr(S, "run_dir", lambda spark, job: os.path.join(scratch, job))
+    getattr(S, name)(spark, tables)
+    sources = glob.glob(f"{scratch}/{name}/**/sources/0", recursive=True)
+    assert sources
+    for source in sources:
+        assert len(glob.glob(f"{source}/[0-9]*")) == 1
