@@ -306,6 +306,7 @@ def test_capture_can_run_continuously(spark, small, scratch):
     "name",
     [
         "brand_event_counts_stream",
+        "hourly_event_counts_stream",
     ],
 )
 def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
