@@ -309,6 +309,7 @@ def test_capture_can_run_continuously(spark, small, scratch):
         "hourly_event_counts_stream",
         "ingest_documents_stream",
         "redeliver_with_backoff",
+        "relay_uppercase_stream",
     ],
 )
 def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
