@@ -310,6 +310,7 @@ def test_capture_can_run_continuously(spark, small, scratch):
         "ingest_documents_stream",
         "redeliver_with_backoff",
         "relay_uppercase_stream",
+        "fan_out_listeners",
     ],
 )
 def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
