@@ -311,6 +311,7 @@ def test_capture_can_run_continuously(spark, small, scratch):
         "redeliver_with_backoff",
         "relay_uppercase_stream",
         "fan_out_listeners",
+        "dead_letter_stream",
     ],
 )
 def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
