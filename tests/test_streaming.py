@@ -312,6 +312,7 @@ def test_capture_can_run_continuously(spark, small, scratch):
         "relay_uppercase_stream",
         "fan_out_listeners",
         "dead_letter_stream",
+        "consume_feed_stream",
     ],
 )
 def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
