@@ -313,6 +313,7 @@ def test_capture_can_run_continuously(spark, small, scratch):
         "fan_out_listeners",
         "dead_letter_stream",
         "consume_feed_stream",
+        "publish_events_stream",
     ],
 )
 def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch, name):
