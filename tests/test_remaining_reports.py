@@ -15,6 +15,7 @@ from brandflow.operators import changefeed as CF
 from brandflow.operators import documents as D
 from brandflow.operators import events as E
 from brandflow.operators import messages as M
+from brandflow.operators.ordered import previous_in_key
 from brandflow.sources.tables import read_change_topic, read_collection, read_requests, read_topic, table_path
 
 import brute_force as R
@@ -235,3 +236,13 @@ def test_supplied_id_conflicts(spark, folder):
             expected[mid] = (sid, first_id, (t - first_t) / 1e6)
     got = {r.message_id: (r._id, r.winner_id, r.gap_seconds) for r in D.supplied_id_conflicts(topic(spark, folder)).collect()}
     assert got == expected
+
+
+def test_rows_remaining_in_a_key(spark):
+    rows = [("a", hour, 10 * hour + i) for hour in range(3) for i in range(2)] + [("b", 1, 7)]
+    df = spark.createDataFrame(rows, "key string, bucket int, at int")
+    got = previous_in_key(df, ["key"], "bucket", ["at"], ["at"], remaining="left").collect()
+    assert sorted((r.key, r.at, r.prev_at, r.left) for r in got if r.key == "a") == [
+        ("a", 0, None, 6), ("a", 1, 0, 5), ("a", 10, 1, 4), ("a", 11, 10, 3), ("a", 20, 11, 2), ("a", 21, 20, 1)
+    ]
+    assert [(r.prev_at, r.left) for r in got if r.key == "b"] == [(None, 1)]
