@@ -123,7 +123,7 @@ def ingest(
 ) -> DataFrame:
     """Topic to collection: append documents and rejects; returns the stored
     documents.  Messages already in the collection are not stored again."""
-    cands = D.ingest_candidates(messages).persist(_KEEP)
+    cands = D.with_named_members(D.ingest_candidates(messages)).persist(_KEEP)
     _store(cands, collection_path, rejects_path)
     cands.unpersist()
     return spark.read.parquet(collection_path).drop("inserted_at")
@@ -140,9 +140,10 @@ def _store(
     docs, rejects = D.ingest_from_candidates(cands)
     docs = _not_yet_written(docs, collection_path)
     free = _not_yet_written(docs, collection_path, "_id")
-    taken = docs.join(free, "message_id", "left_anti").select("message_id", "_id")
-    taken = D.collision_rejects(cands.join(taken, "message_id"))
-    _append_new(rejects.union(taken), rejects_path, counted=rejected)
+    if free is not docs:
+        taken = docs.join(free, "message_id", "left_anti").select("message_id", "_id")
+        rejects = rejects.union(D.collision_rejects(cands.join(taken, "message_id")))
+    _append_new(rejects, rejects_path, counted=rejected)
     append(_observed(free, stored).withColumn("inserted_at", F.current_timestamp()), collection_path)
 
 
