@@ -328,3 +328,11 @@ def test_many_small_files_share_a_micro_batch(spark, odd, scratch, monkeypatch,
     assert sources
     for source in sources:
         assert len(glob.glob(f"{source}/[0-9]*")) == 1
+
+
+def test_hourly_stream_reads_the_topic_once(spark, odd, scratch):
+    """Two outputs, but one parse of every body."""
+    _split(odd, "topic_messages", scratch, 1)
+    SJ.hourly_event_counts_stream(spark, _topic_stream(spark, scratch), f"{scratch}/out/h", f"{scratch}/out/ck")
+    logs = [open(log).read() for log in glob.glob(f"{scratch}/out/ck*/sources/0/[0-9]*")]
+    assert len([log for log in logs if "topic_messages" in log]) == 1
