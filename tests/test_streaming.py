@@ -336,3 +336,11 @@ def test_hourly_stream_reads_the_topic_once(spark, odd, scratch):
     SJ.hourly_event_counts_stream(spark, _topic_stream(spark, scratch), f"{scratch}/out/h", f"{scratch}/out/ck")
     logs = [open(log).read() for log in glob.glob(f"{scratch}/out/ck*/sources/0/[0-9]*")]
     assert len([log for log in logs if "topic_messages" in log]) == 1
+
+
+def test_ingest_stream_commits_only_changes_of_its_state(spark, odd, scratch):
+    """Whole snapshots of every state partition would make each micro-batch wait."""
+    _split(odd, "topic_messages", scratch, 1)
+    paths = [f"{scratch}/out/{name}" for name in ("c", "r", "s", "ck")]
+    SJ.ingest_stream(spark, _topic_stream(spark, scratch), *paths)
+    assert glob.glob(f"{paths[-1]}/state/0/*/1*.changelog")
