@@ -36,22 +36,25 @@ BLOCK_BYTES = 3 << 19
 
 # ``top`` is the best (rank, position) of a word's last step as one number; it is
 # null in the step that finds no pair to merge.
+# Pairs look for their rank without the word's list, which would be copied for each.
 MERGE_SQL = """
 with recursive state(word, tokens, top) as (
   select word, list(token order by pos), 0::bigint from starts group by word
   union all
   select word,
-    case when top is null then tokens
-      else tokens[: (top & 4294967295) - 1] || [(top >> 32)::int] || tokens[(top & 4294967295) + 2 :] end,
-    top
-  from (
-    select word, any_value(tokens) as tokens, min((merged::bigint << 32) + pos) as top
+    case when best is null then tokens
+      else tokens[: (best & 4294967295) - 1] || [(best >> 32)::int] || tokens[(best & 4294967295) + 2 :] end,
+    best
+  from (select word, tokens from state where top is not null)
+  left join (
+    select word, min((merged::bigint << 32) + pos) as best
     from (
-      select word, tokens, unnest(range(1, greatest(len(tokens), 2))) as pos from state where top is not null
+      select word, unnest(tokens[:-2]) as a, unnest(tokens[2:]) as b, generate_subscripts(tokens[2:], 1) as pos
+      from state where top is not null
     )
-    left join merges on pair = (tokens[pos]::bigint << 32) + tokens[pos + 1]
+    join merges on pair = (a::bigint << 32) + b
     group by word
-  )
+  ) using (word)
 )
 select word, unnest(tokens) as token, generate_subscripts(tokens, 1) as pos from state where top is null
 """

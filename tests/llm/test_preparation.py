@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -164,3 +165,13 @@ def test_preference_examples_share_their_prompt(spark):
     assert (found[2].n_shared, found[2].chosen, found[2].rejected) == (1, [], [])
     assert (found[3].n_shared, found[3].prompt, len(found[3].chosen)) == (0, "", 1)
     assert preference_examples(rows.limit(0)).count() == 0
+
+
+def test_long_words_are_merged_without_copies_of_the_word():
+    """400 random words of 250 letters take 1 to 2 CPU seconds, and ten times that if each pair carries its word."""
+    encoder, letters = bpe.Encoder(bpe.read_ranks(RANKS)), random.Random(1)
+    words = ["".join(letters.choices("etaoinsr", k=250)).encode() for _ in range(400)]
+    begun = time.process_time()
+    tokens = [found.tolist() for found, _ in encoder._pieces(words)]
+    assert time.process_time() - begun < 7
+    assert tokens == [bpe.merge_long(encoder.bytes[list(x)].tolist(), [bytes([y]) for y in x], encoder.ranks) for x in words]
