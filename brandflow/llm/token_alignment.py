@@ -13,6 +13,7 @@ tokenizer; the keys that both have cut the id lists into groups.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from brandflow.llm import text_arrays as T
 from brandflow.llm.stored import stored
 
-MOST_KNOWN = 400_000
+MOST_KNOWN = 200_000
+ALIGNED_BYTES = 1 << 18
 PAIR_BITS = 20
 MOST_BROADCAST = 1 << 19
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -58,7 +60,7 @@ def _slices(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int
 
 
 class Aligner:
-    """Aligns stretches of text and remembers the latest of them."""
+    """Aligns stretches of text and remembers the most frequent of them."""
 
     def __init__(self, bpe: bytes, pieces: bytes):
         self.a = tokenizers.Tokenizer.from_buffer(bpe)
@@ -76,11 +78,23 @@ class Aligner:
         crossing = any(re.search(r"\S ", x.decode(errors="replace")) for x in self.bytes_b)
         # A space after another character; a last one stays, since the second tokenizer gives empty texts no token.
         self.cut = re.compile(r"(?!)" if crossing else r"(?s)(?<=\S) (?=.)")
-        self.forget()
+        self.known, self.groups = {}, []
+        self.counts, self.links, self.met = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def links_of(self, chosen: np.ndarray) -> np.ndarray:
+        """The links of known stretches, one stretch after another."""
+        length, first = self.counts[chosen, 3], np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
+        return self.links[np.arange(int(length.sum())) + np.repeat(first[chosen] - (np.cumsum(length) - length), length)]
 
     def forget(self) -> None:
-        self.known, self.groups = {}, []
-        self.counts, self.links = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
+        """Keep the stretches met most often, half of ``MOST_KNOWN`` at most, and none met once."""
+        kept = np.argsort(-self.met, kind="stable")[: MOST_KNOWN // 2]
+        kept = np.sort(kept[self.met[kept] > 1])
+        stretches, numbers = list(self.known), kept.tolist()
+        self.known = {stretches[x]: i for i, x in enumerate(numbers)}
+        self.groups = [self.groups[x] for x in numbers]
+        self.links = self.links_of(kept)
+        self.counts, self.met = self.counts[kept], self.met[kept] // 2
 
     def learn(self, stretches: list[str]) -> None:
         """Align new stretches, given without the space that each begins with."""
@@ -117,6 +131,7 @@ class Aligner:
         self.groups += ["".join(written[i:j]) for i, j in zip([0, *ends], ends)]
         self.counts = np.concatenate([self.counts, np.stack([np.where(lost, -1, n_a), n_b, n_groups, n_links], axis=1)])
         self.links = np.concatenate([self.links, links])
+        self.met = np.append(self.met, np.zeros(len(stretches), np.int64))
 
     def texts(self, texts: list[str]) -> list[pa.Array]:
         """Counts, groups and links of whole texts."""
@@ -124,11 +139,12 @@ class Aligner:
         new = set(chain.from_iterable(cut)) - self.known.keys()
         if len(self.known) + len(new) > MOST_KNOWN:
             self.forget()
-            new = set(chain.from_iterable(cut))
+            new = set(chain.from_iterable(cut)) - self.known.keys()
         if new:
             self.learn(list(new))
         n, size = len(texts), np.array([len(x) for x in cut], np.int64)
         chosen = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, int(size.sum()))
+        self.met += np.bincount(chosen, minlength=len(self.met))
         owner = np.repeat(np.arange(n), size)
         lost = np.bincount(owner, self.counts[chosen, 0] < 0, n) > 0
         chosen, owner = chosen[~lost[owner]], owner[~lost[owner]]
@@ -136,10 +152,8 @@ class Aligner:
         ends, numbers = np.cumsum(size * ~lost).tolist(), chosen.tolist()
         groups = ["".join([self.groups[x] for x in numbers[i:j]])[:-1] for i, j in zip([0, *ends], ends)]
 
-        length = self.counts[chosen, 3]
-        first, out = np.cumsum(self.counts[:, 3]) - self.counts[:, 3], np.cumsum(length)
-        links = self.links[np.arange(int(length.sum())) + np.repeat(first[chosen] - (out - length), length)]
-        links, times = np.unique(links + (np.repeat(owner, length) << 2 * PAIR_BITS), return_counts=True)
+        owner = np.repeat(owner, self.counts[chosen, 3])
+        links, times = np.unique(self.links_of(chosen) + (owner << 2 * PAIR_BITS), return_counts=True)
         columns = (links >> PAIR_BITS) % (1 << PAIR_BITS), links % (1 << PAIR_BITS), times
         pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in columns], ["a", "b", "times"])
         cuts = np.searchsorted(links >> 2 * PAIR_BITS, np.arange(n + 1)).astype(np.int32)
@@ -166,9 +180,10 @@ def align_tokens(docs: DataFrame, bpe_path: str, pieces_path: str, text: str = "
     )
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         aligner = Aligner(*read.value)
         for batch in batches:
-            for row, data, offsets in T.text_blocks(batch.column(0)):
+            for row, data, offsets in T.text_blocks(batch.column(0), ALIGNED_BYTES):
                 whole = data.tobytes()
                 texts = [whole[a:b].decode() for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
