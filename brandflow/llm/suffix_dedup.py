@@ -68,22 +68,29 @@ def _repeated_runs(bits: np.ndarray, data: np.ndarray, offsets: np.ndarray):
     return begins, ends, filed, T.word_hashes(data, begins, ends), T.owners(offsets, begins)
 
 
-def _earlier_matches(texts: list[bytes], place: np.ndarray) -> list[int]:
-    """For each text a mask of its 50-byte strings that a text with a smaller ``place`` has."""
+def _earlier_matches(texts: list[bytes], place_of: np.ndarray) -> list[int]:
+    """For each text a mask of its 50-byte strings that a text with a smaller ``place_of`` has."""
     data = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
     length = np.array([len(x) for x in texts])
     ends = np.cumsum(length)
     owner = np.repeat(np.arange(len(texts)), length)
-    rank = data.astype(np.int64)
-    # Ranks of suffixes by their first 2, 4, ... 32 bytes, then by all 50.
-    depth = 1
-    while depth < LENGTH:
-        step = min(depth, LENGTH - depth)
-        pair = (rank[: len(rank) - step] << 32) | rank[step:]
-        rank = np.unique(pair, return_inverse=True)[1]
-        depth += step
     begins = np.flatnonzero(np.arange(len(owner)) + LENGTH <= ends[owner])
-    rank, at = rank[begins], place[owner[begins]]
+    # Ranks of suffixes by their first 8 bytes, then by as many ranks as fit into 63 bits, up to 50 bytes.
+    rank, depth = np.zeros(len(data) - 7, np.uint64), 8
+    for place in range(8):
+        rank = (rank << np.uint64(8)) | data[place : len(data) - 7 + place]
+    while True:
+        rank = np.unique(rank, return_inverse=True)[1]
+        if depth == LENGTH:
+            break
+        width = max(1, len(rank).bit_length())
+        reach = min(LENGTH, depth * (63 // width))
+        starts = begins if reach == LENGTH else np.arange(len(rank) - reach + depth)
+        joined = np.zeros(len(starts), np.int64)
+        for place in [*range(0, reach - depth, depth), reach - depth]:
+            joined = (joined << width) | rank[starts + place]
+        rank, depth = joined, reach
+    at = place_of[owner[begins]]
     order = np.lexsort((at, rank))
     rank, at = rank[order], at[order]
     head = np.concatenate([[0], np.flatnonzero(rank[1:] != rank[:-1]) + 1]).astype(int)

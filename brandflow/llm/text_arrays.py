@@ -108,8 +108,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 
 def byte_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` bytes of ``data``."""
-    starts = np.arange(max(0, len(data) - length + 1))
-    return range_hashes(_byte_values(False)[data], starts, starts + length)
+    n = max(0, len(data) - length + 1)
+    up, down = _powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(False)[data] * up[:-1], out=total[1:])
+    return mix((total[length:] - total[:n]) * down[:n])
 
 
 def window_starts(first_word: np.ndarray, size: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from corpus_pipeline import COLUMNS, drop_repeated_passages, keep_one_of_each_group, mix_to_weights
 from brandflow.llm import suffix_dedup
 from brandflow.llm.near_dedup import near_duplicate_groups
@@ -146,3 +147,20 @@ def test_rows_without_id_get_only_what_their_own_text_has(spark):
     assert texts == sorted([f"{b} {c}", b, a, f"{d} x"])
     kept = sorted(bytes(row.kept).decode() for row in remove_earlier_strings(docs).collect())
     assert kept == sorted([f" {b} {c}", f"{b} {b}", a, f"{d} x"])
+
+
+def test_suffix_ranks_take_three_sorts_and_match_brute_force(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Made-up texts of two letters that share many strings of 50 bytes.
+    stock = rng.integers(97, 99, 400).astype(np.uint8).tobytes() + b"a" * 80
+    texts = [stock[i : i + n] for i, n in zip(rng.integers(0, 400, 120), rng.integers(50, 76, 120))]
+    places = rng.integers(0, 60, len(texts))
+    first = {}
+    for text, place in zip(texts, places):
+        for i in range(len(text) - 49):
+            first[text[i : i + 50]] = min(place, first.get(text[i : i + 50], place))
+    expected = [sum(1 << i for i in range(len(x) - 49) if first[x[i : i + 50]] < place) for x, place in zip(texts, places)]
+    sorts, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda *a, **b: sorts.append(len(a[0])) or unique(*a, **b))
+    assert suffix_dedup._earlier_matches(texts, places).tolist() == expected
+    assert len(sorts) <= 3 and any(expected)
