@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from brandflow.llm import count_min
 from brandflow.llm import text_arrays as T
@@ -265,7 +266,11 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     spread = members.groupBy("node").agg(F.sum("members").alias("spread"))
     members = stored(members.drop("members").join(spread, "node").withColumn("component", F.col("node")))
     texts = _likely_members(docs, members.select("node").distinct())
-    sets = stored(texts.select("doc_id", "text").mapInArrow(_sets, "node long, shingles binary"))
+    # Dealt by node once, so that no comparison has to shuffle all sets to find its members.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = texts.select("doc_id", "text").mapInArrow(_sets, "node long, shingles binary")
+    sets = sets.repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+    sets.count()
     links = compared = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     member = F.struct("node", "n_shingles", "component")
     by_spread = F.struct("spread", -F.col("node"))
@@ -287,7 +292,9 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         other = F.when(F.col("a") == F.col("centre"), F.col("b")).otherwise(F.col("a"))
         found = stored(_compared(pairs.select("centre", other.alias("member")), sets, percent))
         if found.isEmpty():
-            return links.union(_remaining_links(members, sets, percent))
+            links = links.union(_remaining_links(members, sets, percent))
+            sets.unpersist()
+            return links
         links = links.union(found)
         members = (
             members.where("node <> centres[0].node")

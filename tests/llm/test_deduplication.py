@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 from corpus_pipeline import COLUMNS, drop_repeated_passages, keep_one_of_each_group, mix_to_weights
-from brandflow.llm import suffix_dedup
+from brandflow.llm import near_dedup, suffix_dedup
 from brandflow.llm.near_dedup import near_duplicate_groups
 from brandflow.llm.substring_dedup import LAST, dealt_to_parts, remove_repeated_passages
 from brandflow.llm.suffix_dedup import remove_earlier_strings
@@ -33,6 +33,23 @@ def test_near_duplicates_match_all_pairs(documents, odd_texts):
     }
 
 
+def test_comparisons_do_not_shuffle_all_shingle_sets(documents, monkeypatch):
+    shuffles, compared = [], near_dedup._compared
+
+    def watched(pairs, sets, percent):
+        joined = pairs.withColumnRenamed("member", "node").hint("merge").join(sets, "node")
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        shuffles.append(plan.count("Exchange hashpartitioning(node"))
+        return compared(pairs, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_compared", watched)
+    # Made-up texts that differ in their last word.
+    texts = [" ".join([*(f"word{i}" for i in range(60)), f"end{k}"]) for k in range(4)]
+    assert {row.component_id for row in near_duplicate_groups(documents(texts)).collect()} == {0}
+    # Only the pairs are dealt.
+    assert shuffles and set(shuffles) == {1}
+
+
 def test_near_duplicates_within_a_family_of_similar_pages(documents):
     # 200 made-up pages from one template, 83 % alike; only the last two are more alike, 86 %.
     template = " ".join(f"t{i}" for i in range(200))
