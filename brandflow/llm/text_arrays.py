@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+# The arrays made from a block take some eighty times its bytes, and a worker
+# process keeps most of that memory for its next tasks.
+BLOCK_BYTES = 1 << 17
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -36,20 +38,26 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-_powers_cache: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _new_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    up, down = np.full(n, _ODD, np.uint64), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
+    up[:1] = down[:1] = 1
+    return np.multiply.accumulate(up, out=up), np.multiply.accumulate(down, out=down)
+
+
+@lru_cache(maxsize=1)
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(2 * BLOCK_BYTES)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd multiplier and of its inverse, modulo 2**64."""
-    size = max(1 << 21, 1 << int(n).bit_length())
-    found = _powers_cache.get(size)
-    if found is None:
-        up, down = np.full(size, _ODD, np.uint64), np.full(size, pow(_ODD, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        found = np.multiply.accumulate(up), np.multiply.accumulate(down)
-        if size == 1 << 21:
-            _powers_cache[size] = found
-    return found[0][:n], found[1][:n]
+    """The first ``n`` powers of an odd multiplier and of its inverse, modulo 2**64.
+
+    Only those for an ordinary block are kept; every worker process has its own.
+    """
+    if n > 2 * BLOCK_BYTES:
+        return _new_powers(n)
+    up, down = _block_powers()
+    return up[:n], down[:n]
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from corpus_pipeline import COLUMNS, drop_repeated_passages, keep_one_of_each_group, mix_to_weights
 from brandflow.llm import near_dedup, suffix_dedup
 from brandflow.llm.near_dedup import near_duplicate_groups
@@ -50,6 +52,20 @@ def test_comparisons_do_not_shuffle_all_shingle_sets(documents, monkeypatch):
     assert shuffles and set(shuffles) == {1}
 
 
+def test_signatures_take_little_memory():
+    """Each worker process keeps what its largest block of texts took."""
+    texts = [" ".join(str(i * j) for j in range(400)) for i in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in near_dedup._signatures([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2000
+    assert peak < 24 << 20
+
+
 def test_near_duplicates_within_a_family_of_similar_pages(documents):
     # 200 made-up pages from one template, 83 % alike; only the last two are more alike, 86 %.
     template = " ".join(f"t{i}" for i in range(200))
